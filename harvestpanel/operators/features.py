@@ -128,6 +128,24 @@ def key_code_lookup(requests: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def request_model_inputs(requests: DataFrame, codes: DataFrame, carry: list[str]) -> DataFrame:
+    """The thirteen unscaled model inputs of each request row, keeping ``carry``.
+
+    Same rules as :func:`request_features` plus the district code; the code
+    lookup on the upper-cased district is the only join.
+    """
+    keyed = requests.withColumn("District_key", request_key(F.col(spec.KEY)))
+    derived = _derived(
+        keyed, F.col(spec.TOTAL_SOWN), defaults=spec.REQUEST_RATIO_DEFAULTS, null_numerator_as_zero=True
+    )
+    coded = _with_codes(derived, codes, "District_key")
+    return coded.select(
+        *dict.fromkeys(carry),
+        *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in (*spec.SOWN, *spec.HARVESTED)],
+        *[F.col(c).cast("double").alias(c) for c in spec.MODEL_FEATURES[6:]],
+    )
+
+
 def standard_scale(matrix: DataFrame) -> DataFrame:
     """``feature, position, mean, scale`` for the thirteen inputs.
 
