@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 # A number cell: optional sign, digits with an optional fraction, or a bare fraction.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Leading or trailing white space, tabs included.
-EDGE_SPACE = r"^\s+|\s+$"
+# Leading or trailing white space in the Unicode sense: tabs, line ends,
+# no-break spaces and the ASCII separator controls included.
+EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
 
 def strip_text(col: Column) -> Column:
-    """Remove leading and trailing white space, tabs and line ends included."""
+    """Remove leading and trailing white space, no-break spaces and tabs included."""
     return F.regexp_replace(col, EDGE_SPACE, "")
 
 

@@ -14,8 +14,6 @@ complete version, so a save that failed half-way is never read.
 from __future__ import annotations
 
 import json
-import time
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -28,7 +26,6 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from harvestpanel import spec
 from harvestpanel.functions.columns import hash_uniform
@@ -37,6 +34,7 @@ from harvestpanel.operators import features as feat
 from harvestpanel.operators.anomaly import metrics_of
 from harvestpanel.operators.stats import key_stats
 from harvestpanel.session import ensure_checkpoint_dir
+from harvestpanel.sources import snapshots
 
 ROW_ID = (spec.KEY, spec.SEASON, spec.YEAR)
 
@@ -228,54 +226,50 @@ def feature_importance(bundle: Bundle | None, spark: SparkSession) -> DataFrame:
 
 # ---------------------------------------------------------------- persistence
 
-MANIFEST_SCHEMA = "version string, created_ms long, feature_order string, train_rows long, test_rows long, config string"
-
 
 def save_bundle(bundle: Bundle | None, path: str) -> str:
     """Write the bundle as a new version under ``path``; returns the version folder."""
     if bundle is None:
         raise ValueError("nothing is trained: there is no bundle to save")
     spark = bundle.codes.sparkSession
-    created = int(time.time() * 1000)
-    version = f"v{created}-{uuid.uuid4().hex[:8]}"
-    folder = f"{path.rstrip('/')}/{version}"
+    version, folder, created = snapshots.new_version(path)
     bundle.yield_model.write().save(f"{folder}/yield_model")
     bundle.production_model.write().save(f"{folder}/production_model")
-    scaler_rows = [(f, i, m, s) for i, f in enumerate(bundle.feature_order) for m, s in [bundle.scaler[f]]]
-    spark.createDataFrame(scaler_rows, "feature string, position int, mean double, scale double").coalesce(1).write.parquet(
-        f"{folder}/scaler"
-    )
+    scaler_rows = [(f, i, *bundle.scaler[f]) for i, f in enumerate(bundle.feature_order)]
+    spark.createDataFrame(scaler_rows, "feature string, position int, mean double, scale double").coalesce(
+        1
+    ).write.parquet(f"{folder}/scaler")
     bundle.codes.write.parquet(f"{folder}/codes")
     bundle.key_stats.write.parquet(f"{folder}/key_stats")
-    config = json.dumps(bundle.config.__dict__)
-    manifest = [(version, created, json.dumps(list(bundle.feature_order)), bundle.train_rows, bundle.test_rows, config)]
-    # Written last: a version without a manifest is incomplete and never loaded.
-    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.json(f"{folder}/manifest")
+    details = json.dumps(
+        {
+            "feature_order": list(bundle.feature_order),
+            "train_rows": bundle.train_rows,
+            "test_rows": bundle.test_rows,
+            "config": bundle.config.__dict__,
+        }
+    )
+    snapshots.commit(spark, path, version, created, details)
     return folder
 
 
-def latest_version(spark: SparkSession, path: str):
-    """The manifest row of the newest complete version under ``path``, or None."""
-    try:
-        manifests = spark.read.schema(MANIFEST_SCHEMA).json(f"{path.rstrip('/')}/*/manifest")
-        rows = manifests.orderBy(F.col("created_ms").desc(), F.col("version").desc()).limit(1).collect()
-    except AnalysisException:
-        return None
-    return rows[0] if rows else None
-
-
 _LOADED: dict[tuple[str, str], Bundle] = {}
 
 
-def load_bundle(spark: SparkSession, path: str) -> Bundle:
-    """The newest complete bundle saved under ``path``."""
-    entry = latest_version(spark, path)
+def load_bundle(spark: SparkSession, path: str, use_cache: bool = True) -> Bundle:
+    """The newest complete bundle saved under ``path``.
+
+    Loaded bundles are remembered per (path, version) for the life of the
+    process, unless ``use_cache`` is false.
+    """
+    entry = snapshots.latest(spark, path)
     if entry is None:
         raise FileNotFoundError(f"no complete model bundle at {path}")
     cache_key = (path, entry["version"])
-    if cache_key in _LOADED:
+    if use_cache and cache_key in _LOADED:
         return _LOADED[cache_key]
     folder = f"{path.rstrip('/')}/{entry['version']}"
+    details = json.loads(entry["details"])
     scaler = {
         r["feature"]: (float(r["mean"]), float(r["scale"]))
         for r in spark.read.parquet(f"{folder}/scaler").collect()
@@ -286,19 +280,20 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         scaler=scaler,
         codes=spark.read.parquet(f"{folder}/codes"),
         key_stats=spark.read.parquet(f"{folder}/key_stats"),
-        feature_order=tuple(json.loads(entry["feature_order"])),
-        train_rows=int(entry["train_rows"]),
-        test_rows=int(entry["test_rows"]),
-        config=TrainConfig(**json.loads(entry["config"])),
+        feature_order=tuple(details["feature_order"]),
+        train_rows=int(details["train_rows"]),
+        test_rows=int(details["test_rows"]),
+        config=TrainConfig(**details["config"]),
     )
-    _LOADED[cache_key] = bundle
+    if use_cache:
+        _LOADED[cache_key] = bundle
     return bundle
 
 
 def load_or_train(features: DataFrame, path: str, config: TrainConfig = TrainConfig()) -> tuple[Bundle, str]:
     """The bundle saved at ``path`` if one is complete, else a newly trained and saved one."""
     spark = features.sparkSession
-    if latest_version(spark, path) is not None:
+    if snapshots.latest(spark, path) is not None:
         return load_bundle(spark, path), "loaded"
     run = train(features, config)
     save_bundle(run.bundle, path)

@@ -181,7 +181,8 @@ def detrend(features: DataFrame) -> DataFrame:
     return resid.select(*SERIES, "position", spec.YEAR, spec.AVG_YIELD, "residual")
 
 
-def _cycles(resid: DataFrame) -> DataFrame:
+def cycle_effects(resid: DataFrame) -> DataFrame:
+    """Mean residual per (series, cycle length, phase) from positioned residuals."""
     lengths = F.explode(F.array(*[F.lit(L) for L in spec.CYCLE_LENGTHS])).alias("cycle_length")
     longest = F.least(F.lit(max(spec.CYCLE_LENGTHS)), F.floor(F.col("n") / 2).cast("int") - 1)
     return (
@@ -202,7 +203,7 @@ def _cycles(resid: DataFrame) -> DataFrame:
 def cycle_profile(features: DataFrame) -> DataFrame:
     """Mean residual at each phase of cycles of 3 to 7 rows, for series of 8 or more points."""
     points = series_points(features)
-    return _cycles(positioned_residuals(points, series_fits(points)))
+    return cycle_effects(positioned_residuals(points, series_fits(points)))
 
 
 def _lag_stats(resid: DataFrame) -> DataFrame:
