@@ -46,6 +46,7 @@ PROFILE_LOOKUP_COLUMNS = (
     "rainfed_sown_slope",
 )
 SOWN_SLOPES = ("major_sown_slope", "minor_sown_slope", "rainfed_sown_slope")
+STEP_YEAR = "step_year"
 COMPONENTS = ("trend", "cyclical", "seasonal", "autocorr", "weather", "longterm")
 
 
@@ -129,8 +130,9 @@ def expand_steps(profiled: DataFrame) -> DataFrame:
     """Steps 0..max(horizon, 0) per request; step 0 is the base year."""
     steps = F.sequence(F.lit(0), F.greatest(F.col("horizon"), F.lit(0)))
     expanded = profiled.withColumn("step", F.explode(steps))
+    # Column names are case-insensitive, so the step's year must not be called "year".
     return expanded.withColumns(
-        {"step": F.col("step").cast("int"), "year": (F.col(spec.YEAR) + F.col("step")).cast("int")}
+        {"step": F.col("step").cast("int"), STEP_YEAR: (F.col(spec.YEAR) + F.col("step")).cast("int")}
     )
 
 
@@ -163,7 +165,8 @@ def project_inputs(steps: DataFrame) -> DataFrame:
         spread = F.when(b != 0, F.abs(b) * 0.5).otherwise(F.abs(x) * 0.02)
         drifted = trunc_double(F.greatest(x + b * i + spread * F.col(f"drift_{name}"), F.lit(0.0)))
         moved = F.when(F.col("has_history"), drifted).otherwise(x)
-        projected[area] = trunc_double(moved * F.col("area_factor"))
+        # greatest() skips NULL, so an area that was not supplied is kept NULL explicitly.
+        projected[area] = F.when(x.isNotNull(), trunc_double(moved * F.col("area_factor")))
     sown_total = sum(F.coalesce(projected[a], F.lit(0.0)) for a in spec.SOWN)
     projected[spec.TOTAL_SOWN] = F.when(F.col(spec.TOTAL_SOWN).isNotNull(), sown_total)
     recomputed = []
@@ -184,7 +187,7 @@ def project_inputs(steps: DataFrame) -> DataFrame:
 def adjustments(steps: DataFrame) -> DataFrame:
     """History-based yield adjustments of each step and their total."""
     i = F.col("step").cast("double")
-    t = (F.col("year") - F.lit(spec.ORIGIN_YEAR)).cast("double")
+    t = (F.col(STEP_YEAR) - F.lit(spec.ORIGIN_YEAR)).cast("double")
     curve = F.col("c0") + F.col("c1") * t + F.col("c2") * t * t
     base_line = F.col("intercept") + F.col("slope") * F.col(spec.YEAR).cast("double")
     trend = F.when(F.col("trend_type") == "polynomial", curve - base_line).otherwise(F.col("slope") * i)
@@ -192,7 +195,7 @@ def adjustments(steps: DataFrame) -> DataFrame:
         F.transform(
             F.array(*[F.lit(L) for L in spec.CYCLE_LENGTHS]),
             lambda L: F.try_element_at(
-                F.col("cycle_map"), L * 100 + F.pmod(F.col("year") - F.col("first_year"), L)
+                F.col("cycle_map"), L * 100 + F.pmod(F.col(STEP_YEAR) - F.col("first_year"), L)
             ),
         ),
         lambda e: e.isNotNull(),
@@ -231,7 +234,7 @@ def _score_steps(bundle: Bundle, steps: DataFrame) -> DataFrame:
         "step",
         F.col(spec.KEY),
         F.col(spec.SEASON),
-        F.col("year").alias(spec.YEAR),
+        F.col(STEP_YEAR).alias(spec.YEAR),
         *[F.col(f"proj_{a}").alias(a) for a in spec.AREAS],
     )
     scored = predict(bundle, rows, ["request_id", "step"])
@@ -344,7 +347,7 @@ def forecast_expected_path(requests: DataFrame, features: DataFrame, bundle: Bun
     return steps.filter(F.col("step") >= 1).select(
         "request_id",
         "step",
-        "year",
+        F.col(STEP_YEAR).alias("year"),
         F.col("my").alias("base_prediction"),
         F.col("mp").alias("base_production"),
         F.col("y").alias("predicted_yield"),
@@ -371,7 +374,7 @@ def batch_forecast(
     return steps.filter(F.col("step") >= 1).select(
         "request_id",
         "step",
-        "year",
+        F.col(STEP_YEAR).alias("year"),
         F.col("y").alias("predicted_yield"),
         F.col("p").alias("predicted_production"),
         F.col("yield_change").alias("yield_change_from_previous"),

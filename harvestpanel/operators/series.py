@@ -45,9 +45,12 @@ def series_points(features: DataFrame) -> DataFrame:
 
 
 def series_moments(points: DataFrame) -> DataFrame:
-    """One aggregate pass: counts, year range and first and second moments.
+    """One aggregate pass: counts, year range, plain sums and second moments.
 
-    ``t`` is the year offset from 2004 and ``v`` its square, for the quadratic fit.
+    ``t`` is the year offset from 2004 and ``v`` its square.  Slopes are taken
+    from plain sums over ``t``: with whole-number inputs these sums are exact
+    in any order of addition, so a slope is a single rounded division and does
+    not depend on partitioning.
     """
     x = F.col(spec.YEAR).cast("double")
     y = F.col(spec.AVG_YIELD)
@@ -58,13 +61,16 @@ def series_moments(points: DataFrame) -> DataFrame:
         F.min(spec.YEAR).cast("int").alias("first_year"),
         F.max(spec.YEAR).cast("int").alias("last_year"),
         F.count_distinct(spec.YEAR).alias("distinct_years"),
-        F.avg(x).alias("mean_x"),
+        F.sum(t).alias("sum_t"),
+        F.sum(v).alias("sum_tt"),
+        F.sum(y).alias("sum_y"),
+        F.sum(t * y).alias("sum_ty"),
         F.avg(y).alias("mean_y"),
         F.avg(t).alias("mean_t"),
         F.avg(v).alias("mean_v"),
-        F.var_pop(x).alias("sxx"),
         F.var_pop(y).alias("syy"),
-        F.covar_pop(x, y).alias("sxy"),
+        F.covar_pop(t, y).alias("sxy"),
+        F.var_pop(t).alias("sxx"),
         F.var_pop(t).alias("stt"),
         F.var_pop(v).alias("svv"),
         F.covar_pop(t, v).alias("stv"),
@@ -73,23 +79,32 @@ def series_moments(points: DataFrame) -> DataFrame:
         F.stddev_pop(y).alias("yield_std"),
         F.stddev_pop(spec.PRODUCTION).alias("production_std"),
     ]
-    aggs += [F.covar_pop(x, F.col(c)).alias(f"sx_{name}") for name, c in INPUT_SLOPES.items()]
+    for name, c in INPUT_SLOPES.items():
+        aggs.append(F.sum(F.col(c)).alias(f"sum_{name}"))
+        aggs.append(F.sum(t * F.col(c)).alias(f"sum_t_{name}"))
     return points.groupBy(*SERIES).agg(*aggs)
 
 
+def _sum_slope(sum_ty: Column, sum_y: Column) -> Column:
+    """Least-squares slope on t from plain sums: (n Sty - St Sy) / (n Stt - St^2)."""
+    n = F.col("n").cast("double")
+    return (n * sum_ty - F.col("sum_t") * sum_y) / (n * F.col("sum_tt") - F.col("sum_t") * F.col("sum_t"))
+
+
 def _has_line() -> Column:
     """A line is fitted when there are 3 or more points over more than one year."""
     return (F.col("n") >= 3) & (F.col("first_year") != F.col("last_year"))
 
 
 def _linear(moments: DataFrame) -> DataFrame:
-    slope = F.when(_has_line(), F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0))
+    slope = F.when(_has_line(), _sum_slope(F.col("sum_ty"), F.col("sum_y"))).otherwise(F.lit(0.0))
     fitted = moments.withColumn("slope", slope)
+    n = F.col("n").cast("double")
+    # The line in years: y = a + b * year, with a from the sums over t.
+    intercept = (F.col("sum_y") - F.col("slope") * F.col("sum_t")) / n - F.col("slope") * F.lit(float(spec.ORIGIN_YEAR))
     return fitted.withColumns(
         {
-            "intercept": F.when(_has_line(), F.col("mean_y") - F.col("slope") * F.col("mean_x")).otherwise(
-                F.col("mean_y")
-            ),
+            "intercept": F.when(_has_line(), intercept).otherwise(F.col("mean_y")),
             "r2": F.when(
                 _has_line(),
                 F.when(
@@ -129,7 +144,7 @@ def series_fits(points: DataFrame) -> DataFrame:
     fitted = _quadratic(_linear(series_moments(points)))
     polynomial = F.col("has_curve") & (F.col("q_r2") > F.col("r2") + F.lit(spec.POLYNOMIAL_MARGIN))
     drifts = {
-        name: F.when(_has_line(), F.col(f"sx_{name}") / F.col("sxx")).otherwise(F.lit(0.0))
+        name: F.when(_has_line(), _sum_slope(F.col(f"sum_t_{name}"), F.col(f"sum_{name}"))).otherwise(F.lit(0.0))
         for name in INPUT_SLOPES
     }
     return fitted.withColumns(
