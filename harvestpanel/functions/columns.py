@@ -67,27 +67,32 @@ def safe_correlation(cov: Column, var_a: Column, var_b: Column) -> Column:
     return F.when((var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
 
 
-def _hash_uniform(digest: Column, start: int) -> Column:
-    """A uniform draw in (0, 1) from eight hex digits of an md5 digest."""
-    word = F.conv(F.substring(digest, start, 8), 16, 10).cast("double")
-    return (word + F.lit(0.5)) / F.lit(2.0**32)
+_UNIT_BITS = 2**53
 
 
-def hash_normal(seed: int, *parts: Column | str) -> Column:
-    """A standard normal draw fixed by the seed and the given key columns.
+def _unit(h: Column) -> Column:
+    """A uniform draw in (0, 1) from a 64-bit hash, using its low 53 bits."""
+    return (F.pmod(h, F.lit(_UNIT_BITS)).cast("double") + F.lit(0.5)) / F.lit(float(_UNIT_BITS))
 
-    The md5 digest of the seed and the keys gives two independent uniforms, and
-    the Box-Muller transform turns them into a normal draw.  The draw depends
-    only on the values, never on partitioning or on the run.
-    """
-    key = F.concat_ws("|", F.lit(str(seed)), *[F.col(p) if isinstance(p, str) else p for p in parts])
-    digest = F.md5(key)
-    u1 = _hash_uniform(digest, 1)
-    u2 = _hash_uniform(digest, 9)
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+def _keyed(seed: int, parts) -> list[Column]:
+    return [F.lit(seed), *[F.col(p) if isinstance(p, str) else p for p in parts]]
 
 
 def hash_uniform(seed: int, *parts: Column | str) -> Column:
     """A uniform draw in (0, 1) fixed by the seed and the given key columns."""
-    key = F.concat_ws("|", F.lit(str(seed)), *[F.col(p) if isinstance(p, str) else p for p in parts])
-    return _hash_uniform(F.md5(key), 1)
+    return _unit(F.xxhash64(*_keyed(seed, parts)))
+
+
+def hash_normal(seed: int, *parts: Column | str) -> Column:
+    """A standard normal draw fixed by the seed and the given key columns.
+
+    Two 64-bit hashes of the seed and the keys (the second salted) give two
+    independent uniforms, and the Box-Muller transform turns them into a
+    normal draw.  The draw depends only on the values, never on partitioning
+    or on the run.
+    """
+    keys = _keyed(seed, parts)
+    u1 = _unit(F.xxhash64(*keys))
+    u2 = _unit(F.xxhash64(F.lit("second"), *keys))
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)

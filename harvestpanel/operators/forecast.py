@@ -123,7 +123,7 @@ def history_slice(requests: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def _draw(seed: int, name: str) -> Column:
-    return hash_normal(seed, F.col("request_id").cast("string"), F.col("step").cast("string"), F.lit(name))
+    return hash_normal(seed, F.col("request_id"), F.col("step"), F.lit(name))
 
 
 def expand_steps(profiled: DataFrame) -> DataFrame:
@@ -157,31 +157,41 @@ def noise_terms(steps: DataFrame, noise_scale: float = 1.0, seed: int = spec.SEE
 
 
 def project_inputs(steps: DataFrame) -> DataFrame:
-    """Areas used at each step (columns ``proj_<area>``); step 0 keeps the request's own."""
+    """Areas used at each step (columns ``proj_<area>``); step 0 keeps the request's own.
+
+    Each stage is a named column, so later stages refer to it instead of
+    repeating its expression.
+    """
     i = F.col("step").cast("double")
-    projected = {}
+    base = F.col("step") == 0
+    sown = {}
     for area, slope, name in zip(spec.SOWN, SOWN_SLOPES, ("major", "minor", "rainfed")):
         x, b = F.col(area), F.coalesce(F.col(slope), F.lit(0.0))
         spread = F.when(b != 0, F.abs(b) * 0.5).otherwise(F.abs(x) * 0.02)
         drifted = trunc_double(F.greatest(x + b * i + spread * F.col(f"drift_{name}"), F.lit(0.0)))
         moved = F.when(F.col("has_history"), drifted).otherwise(x)
         # greatest() skips NULL, so an area that was not supplied is kept NULL explicitly.
-        projected[area] = F.when(x.isNotNull(), trunc_double(moved * F.col("area_factor")))
-    sown_total = sum(F.coalesce(projected[a], F.lit(0.0)) for a in spec.SOWN)
-    projected[spec.TOTAL_SOWN] = F.when(F.col(spec.TOTAL_SOWN).isNotNull(), sown_total)
-    recomputed = []
-    for sown, harvested, name in zip(spec.SOWN, spec.HARVESTED, ("major", "minor", "rainfed")):
-        both = F.col(sown).isNotNull() & F.col(harvested).isNotNull()
-        value = trunc_double(projected[sown] * F.col(f"{name}_efficiency"))
-        projected[harvested] = F.when(both, value).otherwise(F.col(harvested))
-        recomputed.append(F.when(both, value).otherwise(F.lit(0.0)))
-    projected[spec.TOTAL_HARVESTED] = F.when(
-        F.col(spec.TOTAL_HARVESTED).isNotNull(), recomputed[0] + recomputed[1] + recomputed[2]
-    )
-    base = F.col("step") == 0
-    return steps.withColumns(
-        {f"proj_{a}": F.when(base, F.col(a)).otherwise(projected[a]) for a in spec.AREAS}
-    )
+        projected = F.when(x.isNotNull(), trunc_double(moved * F.col("area_factor")))
+        sown[f"proj_{area}"] = F.when(base, x).otherwise(projected)
+    steps = steps.withColumns(sown)
+    harvested = {}
+    for area, crop, name in zip(spec.SOWN, spec.HARVESTED, ("major", "minor", "rainfed")):
+        both = F.col(area).isNotNull() & F.col(crop).isNotNull()
+        value = trunc_double(F.col(f"proj_{area}") * F.col(f"{name}_efficiency"))
+        harvested[f"_new_{crop}"] = F.when(~base & both, value)
+    steps = steps.withColumns(harvested)
+    sown_total = sum(F.coalesce(F.col(f"proj_{a}"), F.lit(0.0)) for a in spec.SOWN)
+    new_total = sum(F.coalesce(F.col(f"_new_{c}"), F.lit(0.0)) for c in spec.HARVESTED)
+    totals = {
+        f"proj_{spec.TOTAL_SOWN}": F.when(base | F.col(spec.TOTAL_SOWN).isNull(), F.col(spec.TOTAL_SOWN)).otherwise(
+            sown_total
+        ),
+        f"proj_{spec.TOTAL_HARVESTED}": F.when(
+            base | F.col(spec.TOTAL_HARVESTED).isNull(), F.col(spec.TOTAL_HARVESTED)
+        ).otherwise(new_total),
+        **{f"proj_{c}": F.coalesce(F.col(f"_new_{c}"), F.col(c)) for c in spec.HARVESTED},
+    }
+    return steps.withColumns(totals).drop(*[f"_new_{c}" for c in spec.HARVESTED])
 
 
 def adjustments(steps: DataFrame) -> DataFrame:
@@ -200,8 +210,9 @@ def adjustments(steps: DataFrame) -> DataFrame:
         ),
         lambda e: e.isNotNull(),
     )
-    total_effect = F.aggregate(effects, F.lit(0.0), lambda acc, e: acc + e)
-    cyclical = F.when(F.col("cycle_map").isNotNull() & (F.size(effects) > 0), total_effect / F.size(effects))
+    steps = steps.withColumn("_effects", effects)
+    total_effect = F.aggregate(F.col("_effects"), F.lit(0.0), lambda acc, e: acc + e)
+    cyclical = F.when(F.size("_effects") > 0, total_effect / F.size("_effects"))
     sd = F.coalesce(F.col("step_std"), F.lit(0.0))
     r1 = F.coalesce(F.col("autocorr_1"), F.lit(0.0))
     r2 = F.coalesce(F.col("autocorr_2"), F.lit(0.0))
@@ -220,7 +231,7 @@ def adjustments(steps: DataFrame) -> DataFrame:
         "weather": weather,
         "longterm": longterm,
     }
-    with_parts = steps.withColumns(parts)
+    with_parts = steps.withColumns(parts).drop("_effects")
     return with_parts.withColumn(
         "total_adjustment",
         F.col("trend") + F.col("cyclical") + F.col("seasonal") + F.col("autocorr") + F.col("weather") + F.col("longterm"),

@@ -77,8 +77,7 @@ def train_test_split(matrix: DataFrame, seed: int = spec.SEED, fraction: float =
     """
     content = list(matrix.columns)
     numbered = ordered_position(matrix, content, [], name="_occurrence")
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("∅")) for c in content]
-    u = hash_uniform(seed, *parts, F.col("_occurrence").cast("string"))
+    u = hash_uniform(seed, *content, "_occurrence")
     return numbered.withColumn("in_test", u < F.lit(float(fraction))).drop("_occurrence")
 
 
