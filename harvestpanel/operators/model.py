@@ -14,6 +14,7 @@ complete version, so a save that failed half-way is never read.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -37,6 +38,7 @@ from harvestpanel.session import ensure_checkpoint_dir
 from harvestpanel.sources import snapshots
 
 ROW_ID = (spec.KEY, spec.SEASON, spec.YEAR)
+ROWS_PER_FIT_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -152,6 +154,13 @@ def train(features: DataFrame, config: TrainConfig = TrainConfig()) -> TrainingR
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["in_test"]: r["count"] for r in assembled.groupBy("in_test").count().collect()}
     fit_rows = assembled.filter(~F.col("in_test"))
+    # MLlib aggregates split statistics per partition on every iteration: use
+    # every core, and one more partition per million rows on big inputs.
+    parts = max(
+        features.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(counts.get(False, 0) / ROWS_PER_FIT_PARTITION),
+    )
+    fit_rows = fit_rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     forest = _forest(config).fit(fit_rows)
     boosted = _boosted(config).fit(fit_rows)
     bundle = Bundle(

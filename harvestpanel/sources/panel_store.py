@@ -9,6 +9,7 @@ that readers use.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -63,14 +64,20 @@ def save_panel(panel: DataFrame, path: str) -> DataFrame:
 def ingest(landing: DataFrame, panel_path: str, rejects_path: str, report_path: str) -> DataFrame:
     """Ingest a landing table: publish the panel, the rejected files and the per-file report.
 
+    The files are parsed once and the parse is kept for the three outputs.
     Fails when no file is accepted.  Returns the published panel.
     """
-    report = season_files.ingest_file_report(landing)
-    if report.limit(1).count() == 0:
-        raise ValueError("no season file could be loaded")
-    snapshots.publish_table(season_files.rejected_files(landing), rejects_path)
-    snapshots.publish_table(report, report_path)
-    return save_panel(season_files.panel_rows(landing), panel_path)
+    parsed = season_files.parsed_files(landing).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = parsed.filter(F.col("reason").isNull())
+        if accepted.limit(1).count() == 0:
+            raise ValueError("no season file could be loaded")
+        snapshots.publish_table(parsed.filter(F.col("reason").isNotNull()).select("file_name", "reason"), rejects_path)
+        snapshots.publish_table(accepted.select("file_name", spec.SEASON, spec.YEAR, "rows_kept"), report_path)
+        panel = save_panel(season_files.lines_to_rows(parsed), panel_path)
+    finally:
+        parsed.unpersist()
+    return panel
 
 
 def load_or_build_features(

@@ -69,6 +69,19 @@ def period_columns(file_name: Column) -> tuple[Column, Column]:
     return season, year
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster's cores when the scan yields fewer splits.
+
+    A landing table of small files can fit in one Parquet split, which would
+    parse every file in a single task.  A large table already arrives in many
+    splits and is left as it is, without a shuffle.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores)
+
+
 def csv_files(landing: DataFrame) -> DataFrame:
     """Only files whose name ends in ``.csv`` (case-sensitive) are read."""
     return landing.filter(F.col("file_name").endswith(CSV_SUFFIX))
@@ -106,7 +119,7 @@ def parsed_files(landing: DataFrame) -> DataFrame:
     raw = F.split(text, LINE_BREAK, -1)
     # A final empty piece only means the file ended with a line break.
     lines = F.when(F.element_at(raw, -1) == "", F.slice(raw, 1, F.size(raw) - 1)).otherwise(raw)
-    files = csv_files(landing).select(
+    files = spread(csv_files(landing)).select(
         "file_name",
         season.alias(spec.SEASON),
         year.alias(spec.YEAR),
@@ -156,35 +169,65 @@ def panel_rows(landing: DataFrame) -> DataFrame:
     except that a missing total sown or harvested column is the sum of its
     three scheme columns.  A measure is a number only when its trimmed text is
     a plain signed decimal.  The district is upper-cased and trimmed after the
-    line rules have been applied to its raw text.
+    line rules have been applied to its raw text.  Each step is a named column,
+    so every cell is extracted and parsed once.
+    """
+    return lines_to_rows(parsed_files(landing))
+
+
+def lines_to_rows(files: DataFrame) -> DataFrame:
+    """Panel rows from the output of :func:`parsed_files`.
+
+    Rejected files contribute no lines through the generator itself rather
+    than through a filter: a filter on the parse result would be pushed below
+    the spreading shuffle and into the scan, repeating the parse there.
     """
-    files = parsed_files(landing).filter(F.col("reason").isNull())
     wanted = (spec.KEY, *spec.MEASURES, spec.REMARKS)
-    indexes = {c: F.array_position(F.col("_header"), c).alias(f"_i_{c}") for c in wanted}
-    has_total = {
-        spec.TOTAL_SOWN: F.array_contains(F.col("_header"), spec.TOTAL_SOWN).alias("_has_sown_total"),
-        spec.TOTAL_HARVESTED: F.array_contains(F.col("_header"), spec.TOTAL_HARVESTED).alias("_has_harvested_total"),
-    }
-    lines = files.select(
+    indexes = [F.array_position(F.col("_header"), c).alias(f"_i_{c}") for c in wanted]
+    has_total = [
+        F.array_contains(F.col("_header"), spec.TOTAL_SOWN).alias("_has_sown_total"),
+        F.array_contains(F.col("_header"), spec.TOTAL_HARVESTED).alias("_has_harvested_total"),
+    ]
+    accepted_lines = F.when(F.col("reason").isNull(), F.col("_data"))
+    lines = files.select(spec.SEASON, spec.YEAR, *indexes, *has_total, F.explode(accepted_lines).alias("_line"))
+    cells = lines.select(
         spec.SEASON,
         spec.YEAR,
-        *indexes.values(),
-        *has_total.values(),
-        F.explode(F.col("_data")).alias("_line"),
-    ).withColumn("_cells", F.split(F.col("_line"), ",", -1))
-    raw_key = _cell(F.col("_cells"), F.col(f"_i_{spec.KEY}"))
-    kept = lines.filter(_keeps_line(raw_key))
-    values = {c: parse_number(_cell(F.col("_cells"), F.col(f"_i_{c}"))) for c in (*spec.MEASURES, spec.REMARKS)}
-    sown_sum = values[spec.SOWN[0]] + values[spec.SOWN[1]] + values[spec.SOWN[2]]
-    harvested_sum = values[spec.HARVESTED[0]] + values[spec.HARVESTED[1]] + values[spec.HARVESTED[2]]
-    values[spec.TOTAL_SOWN] = F.when(F.col("_has_sown_total"), values[spec.TOTAL_SOWN]).otherwise(sown_sum)
-    values[spec.TOTAL_HARVESTED] = F.when(F.col("_has_harvested_total"), values[spec.TOTAL_HARVESTED]).otherwise(
-        harvested_sum
+        "_has_sown_total",
+        "_has_harvested_total",
+        F.split(F.col("_line"), ",", -1).alias("_cells"),
+        *[F.col(f"_i_{c}") for c in wanted],
     )
-    return kept.select(
-        F.upper(strip_text(raw_key)).alias(spec.KEY),
-        *[values[c].alias(c) for c in (*spec.MEASURES, spec.REMARKS)],
-        F.col(spec.SEASON),
+    raw = cells.select(
+        spec.SEASON,
+        spec.YEAR,
+        "_has_sown_total",
+        "_has_harvested_total",
+        *[_cell(F.col("_cells"), F.col(f"_i_{c}")).alias(f"_raw_{c}") for c in wanted],
+    ).filter(_keeps_line(F.col(f"_raw_{spec.KEY}")))
+    parsed = raw.select(
+        F.upper(strip_text(F.col(f"_raw_{spec.KEY}"))).alias(spec.KEY),
+        *[parse_number(F.col(f"_raw_{c}")).alias(c) for c in (*spec.MEASURES, spec.REMARKS)],
+        spec.SEASON,
+        spec.YEAR,
+        "_has_sown_total",
+        "_has_harvested_total",
+    )
+    sown_sum = F.col(spec.SOWN[0]) + F.col(spec.SOWN[1]) + F.col(spec.SOWN[2])
+    harvested_sum = F.col(spec.HARVESTED[0]) + F.col(spec.HARVESTED[1]) + F.col(spec.HARVESTED[2])
+    totals = parsed.withColumns(
+        {
+            spec.TOTAL_SOWN: F.when(F.col("_has_sown_total"), F.col(spec.TOTAL_SOWN)).otherwise(sown_sum),
+            spec.TOTAL_HARVESTED: F.when(F.col("_has_harvested_total"), F.col(spec.TOTAL_HARVESTED)).otherwise(
+                harvested_sum
+            ),
+        }
+    )
+    return totals.select(
+        spec.KEY,
+        *spec.MEASURES,
+        spec.REMARKS,
+        spec.SEASON,
         F.col(spec.YEAR).cast("int").alias(spec.YEAR),
         F.concat_ws("_", F.col(spec.SEASON), F.col(spec.YEAR).cast("string")).alias(spec.SEASON_YEAR),
     )
