@@ -106,7 +106,9 @@ def _forest(config: TrainConfig) -> RandomForestRegressor:
         minInstancesPerNode=config.min_leaf_rows,
         featureSubsetStrategy="all",
         seed=config.seed,
+        # Deep trees: cache node ids and let each pass grow more nodes.
         cacheNodeIds=True,
+        maxMemoryInMB=1024,
     )
 
 
@@ -121,7 +123,9 @@ def _boosted(config: TrainConfig) -> GBTRegressor:
         minInstancesPerNode=config.min_leaf_rows,
         lossType="squared",
         seed=config.seed,
-        cacheNodeIds=True,
+        # Shallow trees grow faster without the node id cache; the checkpoints
+        # every 10 rounds keep the lineage of the boosting loop short.
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
 
