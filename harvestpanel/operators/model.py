@@ -217,8 +217,10 @@ def predict_rows(bundle: Bundle, rows: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def predict(bundle: Bundle, requests: DataFrame, carry: list[str]) -> DataFrame:
+def predict(bundle: Bundle | None, requests: DataFrame, carry: list[str]) -> DataFrame:
     """Both predictions, floored at 0, for each request row; ``carry`` columns kept."""
+    if bundle is None:
+        raise ValueError("no trained model bundle: train or load one before scoring")
     return predict_rows(bundle, feat.request_model_inputs(requests, bundle.codes, carry), carry)
 
 
