@@ -30,6 +30,7 @@ def test_no_python_evaluation(spark, sf_small, name):
 
 
 def test_summary_scan_reads_only_needed_columns(spark, sf_small):
+    spark.catalog.clearCache()  # other tests cache the same tables
     text = plan_text(jobs.key_stats(spark, sf_small))
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read and all("Major_Schemes_Sown" not in line for line in read)
@@ -37,6 +38,7 @@ def test_summary_scan_reads_only_needed_columns(spark, sf_small):
 
 
 def test_check_filters_reach_the_scan(spark, sf_small):
+    spark.catalog.clearCache()
     checks = jobs.anomaly_report(spark, sf_small).filter(F.col("check_id") == 1)
     assert "PushedFilters: [IsNotNull(check_id), EqualTo(check_id,1)]" in plan_text(checks)
 
