@@ -45,50 +45,56 @@ def series_points(features: DataFrame) -> DataFrame:
 
 
 def series_moments(points: DataFrame) -> DataFrame:
-    """One aggregate pass: counts, year range, plain sums and second moments.
+    """One aggregate pass of plain power sums per series.
 
-    ``t`` is the year offset from 2004 and ``v`` its square.  Slopes are taken
-    from plain sums over ``t``: with whole-number inputs these sums are exact
-    in any order of addition, so a slope is a single rounded division and does
-    not depend on partitioning.
+    With ``t = Year - 2004``, ``y`` the yield and ``p`` the production, the
+    sums of ``t^k`` (k <= 4), ``t^k y``, ``y^2`` and ``p^2`` are exact for
+    whole-number data in any order of addition, so every fit and spread built
+    from them is the same under any partitioning.  There is no distinct
+    aggregate, hence a single shuffle of partial sums.
     """
-    x = F.col(spec.YEAR).cast("double")
+    t = (F.col(spec.YEAR) - F.lit(spec.ORIGIN_YEAR)).cast("double")
     y = F.col(spec.AVG_YIELD)
-    t = x - F.lit(float(spec.ORIGIN_YEAR))
-    v = t * t
+    p = F.col(spec.PRODUCTION)
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.min(spec.YEAR).cast("int").alias("first_year"),
         F.max(spec.YEAR).cast("int").alias("last_year"),
-        F.count_distinct(spec.YEAR).alias("distinct_years"),
-        F.sum(t).alias("sum_t"),
-        F.sum(v).alias("sum_tt"),
-        F.sum(y).alias("sum_y"),
-        F.sum(t * y).alias("sum_ty"),
-        F.avg(y).alias("mean_y"),
-        F.avg(t).alias("mean_t"),
-        F.avg(v).alias("mean_v"),
-        F.var_pop(y).alias("syy"),
-        F.covar_pop(t, y).alias("sxy"),
-        F.var_pop(t).alias("sxx"),
-        F.var_pop(t).alias("stt"),
-        F.var_pop(v).alias("svv"),
-        F.covar_pop(t, v).alias("stv"),
-        F.covar_pop(t, y).alias("sty"),
-        F.covar_pop(v, y).alias("svy"),
-        F.stddev_pop(y).alias("yield_std"),
-        F.stddev_pop(spec.PRODUCTION).alias("production_std"),
+        F.sum(t).alias("s_t"),
+        F.sum(t * t).alias("s_tt"),
+        F.sum(t * t * t).alias("s_ttt"),
+        F.sum(t * t * t * t).alias("s_tttt"),
+        F.sum(y).alias("s_y"),
+        F.sum(t * y).alias("s_ty"),
+        F.sum(t * t * y).alias("s_tty"),
+        F.sum(y * y).alias("s_yy"),
+        F.sum(p).alias("s_p"),
+        F.sum(p * p).alias("s_pp"),
     ]
     for name, c in INPUT_SLOPES.items():
-        aggs.append(F.sum(F.col(c)).alias(f"sum_{name}"))
-        aggs.append(F.sum(t * F.col(c)).alias(f"sum_t_{name}"))
+        aggs.append(F.sum(F.col(c)).alias(f"s_{name}"))
+        aggs.append(F.sum(t * F.col(c)).alias(f"s_t_{name}"))
     return points.groupBy(*SERIES).agg(*aggs)
 
 
-def _sum_slope(sum_ty: Column, sum_y: Column) -> Column:
-    """Least-squares slope on t from plain sums: (n Sty - St Sy) / (n Stt - St^2)."""
+def _centered(moments: DataFrame) -> DataFrame:
+    """n^2 times the population (co)variances, from the power sums."""
     n = F.col("n").cast("double")
-    return (n * sum_ty - F.col("sum_t") * sum_y) / (n * F.col("sum_tt") - F.col("sum_t") * F.col("sum_t"))
+
+    def c(a: str, b: str, ab: str) -> Column:
+        return n * F.col(ab) - F.col(a) * F.col(b)
+
+    cols = {
+        "ctt": c("s_t", "s_t", "s_tt"),
+        "ctv": c("s_t", "s_tt", "s_ttt"),
+        "cvv": c("s_tt", "s_tt", "s_tttt"),
+        "cty": c("s_t", "s_y", "s_ty"),
+        "cvy": c("s_tt", "s_y", "s_tty"),
+        "cyy": c("s_y", "s_y", "s_yy"),
+        "cpp": c("s_p", "s_p", "s_pp"),
+        **{f"ct_{name}": c("s_t", f"s_{name}", f"s_t_{name}") for name in INPUT_SLOPES},
+    }
+    return moments.withColumns(cols)
 
 
 def _has_line() -> Column:
@@ -97,43 +103,43 @@ def _has_line() -> Column:
 
 
 def _linear(moments: DataFrame) -> DataFrame:
-    slope = F.when(_has_line(), _sum_slope(F.col("sum_ty"), F.col("sum_y"))).otherwise(F.lit(0.0))
-    fitted = moments.withColumn("slope", slope)
     n = F.col("n").cast("double")
+    slope = F.when(_has_line(), F.col("cty") / F.col("ctt")).otherwise(F.lit(0.0))
+    fitted = moments.withColumns({"slope": slope, "mean_y": F.col("s_y") / n})
     # The line in years: y = a + b * year, with a from the sums over t.
-    intercept = (F.col("sum_y") - F.col("slope") * F.col("sum_t")) / n - F.col("slope") * F.lit(float(spec.ORIGIN_YEAR))
+    intercept = (F.col("s_y") - F.col("slope") * F.col("s_t")) / n - F.col("slope") * F.lit(float(spec.ORIGIN_YEAR))
+    r2 = F.when(F.col("cyy") > 0, F.col("cty") * F.col("cty") / (F.col("ctt") * F.col("cyy"))).otherwise(F.lit(0.0))
     return fitted.withColumns(
         {
             "intercept": F.when(_has_line(), intercept).otherwise(F.col("mean_y")),
-            "r2": F.when(
-                _has_line(),
-                F.when(
-                    F.col("syy") > 0,
-                    F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")),
-                ).otherwise(F.lit(0.0)),
-            ),
+            "r2": F.when(_has_line(), r2),
+            "yield_std": F.sqrt(F.greatest(F.col("cyy"), F.lit(0.0))) / n,
+            "production_std": F.sqrt(F.greatest(F.col("cpp"), F.lit(0.0))) / n,
         }
     )
 
 
+# The Gram determinant of (1, t, t^2) is 0 with fewer than three distinct
+# years; the relative margin only absorbs rounding beyond exact sums.
+CURVE_MARGIN = 1e-12
+
+
 def _quadratic(moments: DataFrame) -> DataFrame:
-    """Least squares of y on (t, t^2) from covariances; R squared = explained / total."""
-    det = F.col("stt") * F.col("svv") - F.col("stv") * F.col("stv")
-    c1 = (F.col("sty") * F.col("svv") - F.col("svy") * F.col("stv")) / det
-    c2 = (F.col("svy") * F.col("stt") - F.col("sty") * F.col("stv")) / det
-    has_curve = (F.col("n") >= 3) & (F.col("distinct_years") >= 3)
-    return moments.withColumns(
-        {
-            "has_curve": has_curve,
-            "c1": F.when(has_curve, c1),
-            "c2": F.when(has_curve, c2),
-        }
-    ).withColumns(
+    """Least squares of y on (t, t^2) in closed form; R squared = explained / total."""
+    det = F.col("ctt") * F.col("cvv") - F.col("ctv") * F.col("ctv")
+    has_curve = (F.col("n") >= 3) & (det > F.lit(CURVE_MARGIN) * F.col("ctt") * F.col("cvv"))
+    c1 = (F.col("cty") * F.col("cvv") - F.col("cvy") * F.col("ctv")) / det
+    c2 = (F.col("cvy") * F.col("ctt") - F.col("cty") * F.col("ctv")) / det
+    with_coeffs = moments.withColumns(
+        {"has_curve": has_curve, "c1": F.when(has_curve, c1), "c2": F.when(has_curve, c2)}
+    )
+    n = F.col("n").cast("double")
+    return with_coeffs.withColumns(
         {
-            "c0": F.col("mean_y") - F.col("c1") * F.col("mean_t") - F.col("c2") * F.col("mean_v"),
+            "c0": (F.col("s_y") - F.col("c1") * F.col("s_t") - F.col("c2") * F.col("s_tt")) / n,
             "q_r2": F.when(
-                F.col("has_curve") & (F.col("syy") > 0),
-                (F.col("c1") * F.col("sty") + F.col("c2") * F.col("svy")) / F.col("syy"),
+                F.col("has_curve") & (F.col("cyy") > 0),
+                (F.col("c1") * F.col("cty") + F.col("c2") * F.col("cvy")) / F.col("cyy"),
             ),
         }
     )
@@ -141,11 +147,10 @@ def _quadratic(moments: DataFrame) -> DataFrame:
 
 def series_fits(points: DataFrame) -> DataFrame:
     """Moments with the linear fit, the quadratic fit, the chosen trend and the input drifts."""
-    fitted = _quadratic(_linear(series_moments(points)))
+    fitted = _quadratic(_linear(_centered(series_moments(points))))
     polynomial = F.col("has_curve") & (F.col("q_r2") > F.col("r2") + F.lit(spec.POLYNOMIAL_MARGIN))
     drifts = {
-        name: F.when(_has_line(), _sum_slope(F.col(f"sum_t_{name}"), F.col(f"sum_{name}"))).otherwise(F.lit(0.0))
-        for name in INPUT_SLOPES
+        name: F.when(_has_line(), F.col(f"ct_{name}") / F.col("ctt")).otherwise(F.lit(0.0)) for name in INPUT_SLOPES
     }
     return fitted.withColumns(
         {"trend_type": F.when(F.coalesce(polynomial, F.lit(False)), "polynomial").otherwise("linear"), **drifts}
@@ -222,7 +227,8 @@ def cycle_profile(features: DataFrame) -> DataFrame:
 
 
 def _lag_stats(resid: DataFrame) -> DataFrame:
-    """Per series and lag k in (1, 2): moments of the pairs (y[j], y[j+k])."""
+    """Per series and lag k in (1, 2): power sums of the pairs (y[j], y[j+k]),
+    exact for whole-number yields, giving step volatility and autocorrelation."""
     current = resid.select(*SERIES, "position", F.col(spec.AVG_YIELD).alias("y_now"))
     earlier = resid.select(
         *SERIES,
@@ -231,17 +237,28 @@ def _lag_stats(resid: DataFrame) -> DataFrame:
         F.col(spec.AVG_YIELD).alias("y_before"),
     ).withColumn("position", F.col("position") + F.col("lag"))
     pairs = current.join(earlier, [*SERIES, "position"], "inner")
-    stats = pairs.groupBy(*SERIES, "lag").agg(
-        F.stddev_pop(F.col("y_now") - F.col("y_before")).alias("step_std"),
-        F.covar_pop("y_before", "y_now").alias("cov"),
-        F.var_pop("y_before").alias("var_before"),
-        F.var_pop("y_now").alias("var_now"),
+    a, b = F.col("y_before"), F.col("y_now")
+    d = b - a
+    sums = pairs.groupBy(*SERIES, "lag").agg(
+        F.count(F.lit(1)).cast("double").alias("m"),
+        F.sum(a).alias("s_a"),
+        F.sum(b).alias("s_b"),
+        F.sum(a * a).alias("s_aa"),
+        F.sum(b * b).alias("s_bb"),
+        F.sum(a * b).alias("s_ab"),
+        F.sum(d).alias("s_d"),
+        F.sum(d * d).alias("s_dd"),
     )
-    corr = safe_correlation(F.col("cov"), F.col("var_before"), F.col("var_now"))
+    m = F.col("m")
+    var_a = m * F.col("s_aa") - F.col("s_a") * F.col("s_a")
+    var_b = m * F.col("s_bb") - F.col("s_b") * F.col("s_b")
+    cov = m * F.col("s_ab") - F.col("s_a") * F.col("s_b")
+    spread = F.sqrt(F.greatest(m * F.col("s_dd") - F.col("s_d") * F.col("s_d"), F.lit(0.0))) / m
+    stats = sums.select(*SERIES, "lag", spread.alias("step_std"), safe_correlation(cov, var_a, var_b).alias("corr"))
     return stats.groupBy(*SERIES).agg(
         F.max(F.when(F.col("lag") == 1, F.col("step_std"))).alias("step_std"),
-        F.max(F.when(F.col("lag") == 1, corr)).alias("corr_1"),
-        F.max(F.when(F.col("lag") == 2, corr)).alias("corr_2"),
+        F.max(F.when(F.col("lag") == 1, F.col("corr"))).alias("corr_1"),
+        F.max(F.when(F.col("lag") == 2, F.col("corr"))).alias("corr_2"),
     )
 
 
