@@ -239,21 +239,24 @@ def adjustments(steps: DataFrame) -> DataFrame:
 
 
 def _score_steps(bundle: Bundle, steps: DataFrame) -> DataFrame:
-    """Score every step's projected areas at its own year, in one model pass."""
-    rows = steps.select(
-        "request_id",
-        "step",
-        F.col(spec.KEY),
-        F.col(spec.SEASON),
-        F.col(STEP_YEAR).alias(spec.YEAR),
-        *[F.col(f"proj_{a}").alias(a) for a in spec.AREAS],
+    """Score every step's projected areas at its own year, in one model pass.
+
+    The step rows are scored as they are, with every column carried through,
+    so the profile and projections are computed once and never joined back.
+    """
+    renamed = steps.withColumnsRenamed({spec.YEAR: "base_year", **{a: f"given_{a}" for a in spec.AREAS}})
+    as_requests = renamed.withColumns(
+        {spec.YEAR: F.col(STEP_YEAR), **{a: F.col(f"proj_{a}") for a in spec.AREAS}}
     )
-    scored = predict(bundle, rows, ["request_id", "step"])
-    return scored.select(
-        "request_id",
-        "step",
-        F.col("predicted_yield").alias("my"),
-        F.col("predicted_production").alias("mp"),
+    carry = [c for c in renamed.columns]
+    scored = predict(bundle, as_requests, carry)
+    return scored.withColumnsRenamed(
+        {
+            "base_year": spec.YEAR,
+            **{f"given_{a}": a for a in spec.AREAS},
+            "predicted_yield": "my",
+            "predicted_production": "mp",
+        }
     )
 
 
@@ -271,7 +274,7 @@ def forecast_steps(
     """
     profiled = profiled_requests(requests, series_history(features))
     steps = adjustments(project_inputs(noise_terms(expand_steps(profiled), noise_scale, seed)))
-    scored = steps.join(_score_steps(bundle, steps), ["request_id", "step"])
+    scored = _score_steps(bundle, steps)
     base = F.col("step") == 0
     y = F.when(base, F.col("my")).otherwise(F.greatest(F.lit(spec.MIN_FORECAST_YIELD), F.col("my") + F.col("total_adjustment")))
     p = F.when(base, F.col("mp")).otherwise(

@@ -167,6 +167,7 @@ def train(features: DataFrame, config: TrainConfig = TrainConfig()) -> TrainingR
     fit_rows = fit_rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     forest = _forest(config).fit(fit_rows)
     boosted = _boosted(config).fit(fit_rows)
+    fit_rows.unpersist()
     bundle = Bundle(
         yield_model=forest,
         production_model=boosted,

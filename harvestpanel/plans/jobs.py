@@ -478,7 +478,7 @@ def stream_ingest_season_files(spark: SparkSession, tables_dir: str) -> DataFram
         landing, f"{base}/panel", f"{base}/rejected_files", f"{base}/file_report", f"{base}/checkpoint"
     )
     streams.run_to_end(query)
-    return streams.read_partitioned_table(spark, f"{base}/panel")
+    return spark.read.parquet(f"{base}/panel")
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,10 +111,13 @@ def _plain_decimal(col) -> F.Column:
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(trimmed, col.cast("string")))
 
 
-def export_panel_csv(panel: DataFrame, folder: str) -> None:
-    """Write the panel as CSV files with a header, replacing what is in ``folder``.
+def export_panel_csv(panel: DataFrame, folder: str) -> str:
+    """Publish the panel as CSV files with a header under ``folder``.
 
-    Numbers are written in plain decimal and NULL as an empty cell.
+    Each export is a new version that replaces the previous one for readers
+    (:func:`read_panel_csv`) once it is complete; nothing already in the
+    folder is deleted.  Numbers are written in plain decimal and NULL as an
+    empty cell.  Returns the folder holding this version's files.
     """
     text = panel.select(
         *[
@@ -122,14 +125,25 @@ def export_panel_csv(panel: DataFrame, folder: str) -> None:
             for c, t in panel.dtypes
         ]
     )
-    text.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(folder)
+    version, version_folder, created = snapshots.new_version(folder)
+    text.write.option("header", True).option("emptyValue", "").csv(f"{version_folder}/data")
+    snapshots.commit(panel.sparkSession, folder, version, created, "csv")
+    return f"{version_folder}/data"
 
 
 def read_panel_csv(spark: SparkSession, folder: str, types: dict[str, str]) -> DataFrame:
-    """Read an exported panel back: the header binds columns, every cell is text
-    cast to its type, and empty cells are NULL."""
+    """Read the newest exported panel back: the header binds columns, every
+    cell is text cast to its type, and empty cells are NULL."""
+    entry = snapshots.latest(spark, folder)
+    if entry is None:
+        raise FileNotFoundError(f"no exported panel under {folder}")
     schema = ", ".join(f"`{c}` string" for c in types)
-    raw = spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(folder)
+    raw = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .schema(schema)
+        .csv(f"{folder.rstrip('/')}/{entry['version']}/data")
+    )
     return raw.select(
         *[
             (F.when(F.col(c) == "", F.lit(None)).otherwise(F.col(c)).try_cast(t) if t != "string" else F.col(c)).alias(c)

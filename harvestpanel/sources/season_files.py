@@ -74,8 +74,11 @@ def spread(files: DataFrame) -> DataFrame:
 
     A landing table of small files can fit in one Parquet split, which would
     parse every file in a single task.  A large table already arrives in many
-    splits and is left as it is, without a shuffle.
+    splits and is left as it is, without a shuffle, as is a stream, whose
+    batches are sized by the trigger.
     """
+    if files.isStreaming:
+        return files
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() >= cores:
         return files

@@ -3,11 +3,11 @@
 All three are Structured Streaming queries whose progress lives in a
 checkpoint folder, so a stopped or failed query resumes where it left off:
 
-* season files: each micro-batch is parsed by the batch ingest rules and its
-  panel rows, rejects and per-file counts are written under a ``batch_id=<n>``
-  partition with overwrite.  Spark replays a batch with the same id and the
-  same files after a failure, so a replay replaces its own output instead of
-  adding to it.
+* season files: three queries over the same landing stream append the panel
+  rows, the rejected files and the per-file counts, each parsed by the batch
+  ingest rules, through the exactly-once Parquet file sink: a batch replayed
+  after a failure is committed once, and files of a failed attempt are never
+  read.
 * requests: repeated requests are dropped with a watermark on ``submitted_at``
   (state kept for the allowed lateness only), scored with a bundle loaded
   once, and appended with the exactly-once Parquet file sink.
@@ -25,7 +25,6 @@ from harvestpanel import spec
 from harvestpanel.operators import anomaly, model
 from harvestpanel.sources import season_files, snapshots
 
-BATCH_COLUMN = "batch_id"
 # Requests may arrive up to this long after later-submitted ones and are
 # still scored; a repeat of a request is dropped within the same span.
 DEFAULT_LATENESS = "45 days"
@@ -36,11 +35,6 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.trigger(**trigger).start()
 
 
-def read_partitioned_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table written batch by batch, without its batch partition column."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
-
-
 # ------------------------------------------------------------------ season files
 
 
@@ -69,20 +63,26 @@ def ingest_stream(
     report_table: str,
     checkpoint: str,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start appending each batch's cleaned rows, rejects and per-file counts."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        outputs = (
-            (season_files.panel_rows(batch), panel_table),
-            (season_files.rejected_files(batch), rejects_table),
-            (season_files.ingest_file_report(batch), report_table),
+) -> list[StreamingQuery]:
+    """Start appending the cleaned rows, the rejects and the per-file counts.
+
+    Each output is its own query with its own progress under ``checkpoint``.
+    """
+    outputs = (
+        ("panel", season_files.panel_rows(landing), panel_table),
+        ("rejects", season_files.rejected_files(landing), rejects_table),
+        ("report", season_files.ingest_file_report(landing), report_table),
+    )
+    queries = []
+    for name, rows, table in outputs:
+        writer = (
+            rows.writeStream.format("parquet")
+            .option("checkpointLocation", f"{checkpoint}/{name}")
+            .option("path", table)
+            .outputMode("append")
         )
-        for rows, table in outputs:
-            rows.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
-
-    writer = landing.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+        queries.append(_run(writer, available_now))
+    return queries
 
 
 # ------------------------------------------------------------------ requests
@@ -140,9 +140,10 @@ def check_stream(
     return _run(writer.option("path", out_table), available_now)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an available-now query to consume its input, raising its error if any."""
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query failed: {error}")
+def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait for available-now queries to consume their input, raising an error if any failed."""
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+        error = query.exception()
+        if error is not None:
+            raise RuntimeError(f"streaming query failed: {error}")

@@ -68,12 +68,13 @@ def test_csv_export_round_trip(spark, odd_dir):
     panel = season_files.panel_rows(read_table(spark, odd_dir, "season_files"))
     folder = fresh("csv") + "/out"
     panel_store.export_panel_csv(panel, folder)
-    panel_store.export_panel_csv(panel, folder)  # replaces, never appends
+    latest = panel_store.export_panel_csv(panel, folder)  # replaces for readers, never appends
     back = panel_store.read_panel_csv(spark, folder, panel_store.PANEL_TYPES)
     assert back.count() == panel.count()
     same_rows(panel, back)
-    text = spark.read.text(folder).filter(F.col("value").contains("E+") | F.col("value").contains("E7"))
-    assert text.count() == 0
+    text = spark.read.text(latest)
+    assert text.filter(F.col("value").startswith("District,")).count() >= 1
+    assert text.filter(F.col("value").rlike("[0-9]E[0-9-]")).count() == 0
 
 
 def test_ingest_fails_without_accepted_files(spark):
@@ -113,9 +114,9 @@ def test_ingest_stream_survives_restart(spark, sf_small):
     land(paths, [2, 3])
     streams.run_to_end(streams.ingest_stream(streams.season_file_stream(spark, source, files_per_batch=1), *tables))
     streams.run_to_end(streams.ingest_stream(streams.season_file_stream(spark, source, files_per_batch=1), *tables))
-    result = streams.read_partitioned_table(spark, f"{out}/panel")
+    result = spark.read.parquet(f"{out}/panel")
     same_rows(season_files.panel_rows(landing), result)
-    rejects = streams.read_partitioned_table(spark, f"{out}/rejects")
+    rejects = spark.read.parquet(f"{out}/rejects")
     same_rows(season_files.rejected_files(landing), rejects)
 
 
