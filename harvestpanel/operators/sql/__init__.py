@@ -8,7 +8,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     """Query name to SQL text, for every statement in this folder."""
     folder = resources.files(__name__)
     return {

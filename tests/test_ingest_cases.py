@@ -11,7 +11,7 @@ import pytest
 
 from harvestpanel import spec
 from harvestpanel.sources import season_files
-from tests.season_parse_reference import parse
+from tests.season_parse_plain import parse
 
 FULL = ",".join([spec.KEY, *spec.MEASURES])
 NO_TOTALS = ",".join([spec.KEY, *[m for m in spec.MEASURES if m not in (spec.TOTAL_SOWN, spec.TOTAL_HARVESTED)]])

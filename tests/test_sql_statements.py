@@ -7,12 +7,12 @@ import os
 import duckdb
 import pytest
 
-from harvestpanel.operators.sql import reference_sql
+from harvestpanel.operators.sql import result_statements
 from harvestpanel.plans import jobs
 from tests.compare import diff
 
 TABLES = ("crop_panel", "season_files", "predict_requests", "forecast_requests", "yield_checks")
-STATEMENTS = reference_sql()
+STATEMENTS = result_statements()
 
 
 def duck(folder: str, sql: str):
