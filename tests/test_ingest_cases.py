@@ -141,3 +141,17 @@ def test_matches_plain_python_reading(landing):
     assert len(got) == len(expected)
     as_set = sorted(str(sorted(r.asDict().items())) for r in got)
     assert as_set == sorted(str(sorted(r.items())) for r in expected)
+
+
+def test_folder_names_are_decoded(spark, tmp_path):
+    names = ["2031 Yala.csv", "2031-2032 Maha +rev.csv", "2031 Yala (1).csv", "notes.txt"]
+    for name in names:
+        (tmp_path / name).write_text(FULL + "\r\n" + line("EAST", *range(14)) + "\r\n")
+    landing = season_files.landing_from_folder(spark, str(tmp_path))
+    tags = {r.file_name: (r.Season, r.Year) for r in season_files.file_period_tag(landing).collect()}
+    assert tags == {
+        "2031 Yala.csv": ("Yala", 2031),
+        "2031-2032 Maha +rev.csv": ("Maha", 2031),
+        "2031 Yala (1).csv": ("Yala", 2031),
+    }
+    assert season_files.panel_rows(landing).count() == 3
