@@ -248,8 +248,7 @@ def _score_steps(bundle: Bundle, steps: DataFrame) -> DataFrame:
     as_requests = renamed.withColumns(
         {spec.YEAR: F.col(STEP_YEAR), **{a: F.col(f"proj_{a}") for a in spec.AREAS}}
     )
-    carry = [c for c in renamed.columns]
-    scored = predict(bundle, as_requests, carry)
+    scored = predict(bundle, as_requests, list(renamed.columns))
     return scored.withColumnsRenamed(
         {
             "base_year": spec.YEAR,

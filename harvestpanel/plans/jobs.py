@@ -98,63 +98,59 @@ def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ series
 
 
-def _features_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_table(spark, tables_dir)
-
-
 def linear_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Straight-line yield trend per series."""
-    return series.linear_trend(_features_of(spark, tables_dir))
+    return series.linear_trend(feature_table(spark, tables_dir))
 
 
 def quadratic_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quadratic yield trend per series with three or more distinct years."""
-    return series.quadratic_trend(_features_of(spark, tables_dir))
+    return series.quadratic_trend(feature_table(spark, tables_dir))
 
 
 def trend_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear or polynomial trend per series."""
-    return series.trend_selection(_features_of(spark, tables_dir))
+    return series.trend_selection(feature_table(spark, tables_dir))
 
 
 def series_variability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of yield, production and residual per series."""
-    return series.series_variability(_features_of(spark, tables_dir))
+    return series.series_variability(feature_table(spark, tables_dir))
 
 
 def season_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season mean yield against the district's average of season means."""
-    return series.season_effect(_features_of(spark, tables_dir))
+    return series.season_effect(feature_table(spark, tables_dir))
 
 
 def input_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly drift of sown areas and efficiency per series."""
-    return series.input_trends(_features_of(spark, tables_dir))
+    return series.input_trends(feature_table(spark, tables_dir))
 
 
 def detrend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Residual from the series line for every point."""
-    return series.detrend(_features_of(spark, tables_dir))
+    return series.detrend(feature_table(spark, tables_dir))
 
 
 def cycle_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean residual per phase of 3- to 7-row cycles."""
-    return series.cycle_profile(_features_of(spark, tables_dir))
+    return series.cycle_profile(feature_table(spark, tables_dir))
 
 
 def step_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of year-to-year yield changes per series."""
-    return series.step_volatility(_features_of(spark, tables_dir))
+    return series.step_volatility(feature_table(spark, tables_dir))
 
 
 def autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lag-1 and lag-2 yield autocorrelation per series."""
-    return series.autocorrelation(_features_of(spark, tables_dir))
+    return series.autocorrelation(feature_table(spark, tables_dir))
 
 
 def series_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Everything a forecast reads about each series, in one table."""
-    return series.series_profile(_features_of(spark, tables_dir))
+    return series.series_profile(feature_table(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ checks
