@@ -178,12 +178,20 @@ def panel_rows(landing: DataFrame) -> DataFrame:
     return lines_to_rows(parsed_files(landing))
 
 
-def lines_to_rows(files: DataFrame) -> DataFrame:
+# Files above this size have their lines spread over the cluster before the
+# line parse, so one very large file is not parsed in a single task.
+LARGE_FILE_BYTES = 128 * 1024 * 1024
+
+
+def lines_to_rows(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Panel rows from the output of :func:`parsed_files`.
 
     Rejected files contribute no lines through the generator itself rather
     than through a filter: a filter on the parse result would be pushed below
     the spreading shuffle and into the scan, repeating the parse there.
+    Lines of files larger than ``large_file_bytes`` are spread round-robin over
+    the cluster before they are parsed; other lines are parsed where their
+    file was read.
     """
     wanted = (spec.KEY, *spec.MEASURES, spec.REMARKS)
     indexes = [F.array_position(F.col("_header"), c).alias(f"_i_{c}") for c in wanted]
@@ -192,7 +200,13 @@ def lines_to_rows(files: DataFrame) -> DataFrame:
         F.array_contains(F.col("_header"), spec.TOTAL_HARVESTED).alias("_has_harvested_total"),
     ]
     accepted_lines = F.when(F.col("reason").isNull(), F.col("_data"))
-    lines = files.select(spec.SEASON, spec.YEAR, *indexes, *has_total, F.explode(accepted_lines).alias("_line"))
+    lines = files.select(
+        spec.SEASON, spec.YEAR, "_bytes", *indexes, *has_total, F.explode(accepted_lines).alias("_line")
+    )
+    if not lines.isStreaming:
+        large = F.col("_bytes") > F.lit(large_file_bytes)
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        lines = lines.filter(~large).unionByName(lines.filter(large).repartition(cores))
     cells = lines.select(
         spec.SEASON,
         spec.YEAR,

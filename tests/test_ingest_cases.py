@@ -155,3 +155,10 @@ def test_folder_names_are_decoded(spark, tmp_path):
         "2031 Yala (1).csv": ("Yala", 2031),
     }
     assert season_files.panel_rows(landing).count() == 3
+
+
+def test_large_files_are_spread_with_the_same_rows(landing):
+    parsed = season_files.parsed_files(landing)
+    spread_all = season_files.lines_to_rows(parsed, large_file_bytes=0).collect()
+    in_place = season_files.lines_to_rows(parsed).collect()
+    assert sorted(map(str, spread_all)) == sorted(map(str, in_place))
