@@ -5,17 +5,43 @@ Each takes a session and the folder, and covers its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from harvestpanel.llm import quality
+from harvestpanel.llm import packing, quality, token_counts
+from harvestpanel.llm.storage import settled
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _vocabulary(file_name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
+
+
 def distribution_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     report = quality.quality_report(_table(spark, tables_dir, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return report.select(*first, "class_distance", "word_distance")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placement of every document's tokens in training sequences of 1024 tokens."""
+    return pack(_table(spark, tables_dir, "documents"))
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """Pieces of the documents with a checksum of their ids, and their place in sequences."""
+    pieces = packing.token_pieces(docs, _vocabulary("byte_bpe_50k.json"))
+    slim = settled(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing.place(slim)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and whether it exceeds a context of 4096 tokens."""
+    return token_counts.token_counts(_table(spark, tables_dir, "documents"), _vocabulary("piece_bpe_32k.model"))
