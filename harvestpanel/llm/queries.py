@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestpanel.llm import packing, quality, token_counts
+from harvestpanel.llm import credentials, packing, quality, token_counts
 from harvestpanel.llm.storage import settled
 
 
@@ -45,3 +45,8 @@ def pack(docs: DataFrame) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds a context of 4096 tokens."""
     return token_counts.token_counts(_table(spark, tables_dir, "documents"), _vocabulary("piece_bpe_32k.model"))
+
+
+def linked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: clear ones, and weak parts that complete each other."""
+    return credentials.secret_spans(_table(spark, tables_dir, "documents"))
