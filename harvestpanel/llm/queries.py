@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestpanel.llm import credentials, packing, quality, token_counts
+from harvestpanel.llm import credentials, packing, quality, repeats, token_counts
 from harvestpanel.llm.storage import settled
 
 
@@ -50,3 +50,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: clear ones, and weak parts that complete each other."""
     return credentials.secret_spans(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's word counts and a checksum of what is left without passages seen earlier."""
+    cleaned = repeats.without_repeats(_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -139,13 +139,19 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of the n values from each position on; positions need n values after them."""
-    if len(hashes) < n:
+    count = len(hashes) - n + 1
+    if count <= 0:
         return np.zeros(0, _U)
+    out, out_width, part, width = None, 0, hashes, 1
     with np.errstate(over="ignore"):
-        out = np.zeros(len(hashes) - n + 1, _U)
-        for i in range(n):
-            out = out * _U(_BASE) + hashes[i : len(hashes) - n + 1 + i]
-        return mix(out)
+        while True:  # grams of 1, 2, 4, ... values; those in n are put side by side
+            if n & width:
+                out = part if out is None else part[: len(out) - width] * _POWERS[out_width] + out[width:]
+                out_width += width
+            if out_width == n:
+                return mix(out[:count])
+            part = part[:-width] * _POWERS[width] + part[width:]
+            width *= 2
 
 
 def whole_grams(offsets: np.ndarray, n: int) -> np.ndarray:
