@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestpanel.llm import credentials, packing, quality, repeats, token_counts
+from harvestpanel.llm import credentials, decontamination, packing, quality, repeats, token_counts
 from harvestpanel.llm.storage import settled
 
 
@@ -56,3 +56,8 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document's word counts and a checksum of what is left without passages seen earlier."""
     cleaned = repeats.without_repeats(_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, whole or edited, with alignment scores."""
+    return decontamination.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
