@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestpanel.llm import credentials, decontamination, packing, quality, repeats, token_counts
+from harvestpanel.llm import credentials, decontamination, near_copies, packing, quality, repeats, token_counts
 from harvestpanel.llm.storage import settled
 
 
@@ -61,3 +61,8 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, whole or edited, with alignment scores."""
     return decontamination.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near copies and number of links for every document."""
+    return near_copies.near_copies(_table(spark, tables_dir, "documents"))
