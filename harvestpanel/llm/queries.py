@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestpanel.llm import credentials, decontamination, near_copies, packing, quality, repeats, token_counts
+from harvestpanel.llm import credentials, decontamination, near_copies, packing, page_text, quality, repeats, token_counts
 from harvestpanel.llm.storage import settled
 
 
@@ -66,3 +66,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies and number of links for every document."""
     return near_copies.near_copies(_table(spark, tables_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.main_text(_table(spark, tables_dir, "pages"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +25,11 @@ def settled(frame: DataFrame) -> DataFrame:
     """The rows, written once to shared storage, so that later steps don't compute them again."""
     share_checkpoints(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The rows as a Parquet table in shared storage, so that Spark knows their size when it plans joins."""
+    share_checkpoints(frame.sparkSession)
+    path = f"{frame.sparkSession.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
