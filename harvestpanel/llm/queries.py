@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestpanel.llm import credentials, decontamination, near_copies, packing, page_text, quality, repeats, token_counts
+from harvestpanel.llm import credentials, decontamination, licenses, near_copies, packing, page_text, quality, repeats, token_counts
 from harvestpanel.llm.storage import settled
 
 
@@ -71,3 +71,8 @@ def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.main_text(_table(spark, tables_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in documents."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"))
