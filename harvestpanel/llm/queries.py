@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestpanel.llm import credentials, decontamination, licenses, near_copies, packing, page_text, quality, repeats, token_counts
+from harvestpanel.llm import credentials, decontamination, language_model, licenses, near_copies, packing, page_text, quality, repeats, token_counts
 from harvestpanel.llm.storage import settled
 
 
@@ -76,3 +76,8 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices found in documents."""
     return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model trained on six sevenths of them."""
+    return language_model.document_scores(_table(spark, tables_dir, "documents"))
