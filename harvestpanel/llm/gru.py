@@ -30,6 +30,20 @@ def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
     return [held[lane] for _, lane in sorted(heap, reverse=True) if held[lane]]
 
 
+def _exponentials(logits: np.ndarray) -> np.ndarray:
+    """Take the exponentials in place, and give their sum by row.  States lie within 1, so the logits of usual weights fit."""
+    np.minimum(logits, 60, out=logits)
+    np.exp(logits, out=logits)
+    return logits @ np.ones(logits.shape[1], np.float32)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
 class RecurrentModel:
     """Ids from 0 to classes * width - 1 are words of the learned classes; higher ones are the other classes themselves."""
 
@@ -66,8 +80,8 @@ class RecurrentModel:
         for t in range(len(ids)):
             state = state * ~starts[t][:, None]
             gates = state @ w
-            both = 1 / (1 + np.exp(-(drawn[t, :, : 2 * n] + gates[:, : 2 * n])))
-            new = np.tanh(drawn[t, :, 2 * n :] + both[:, :n] * gates[:, 2 * n :])
+            both = _sigmoid(drawn[t, :, : 2 * n] + gates[:, : 2 * n])
+            new = 2 * _sigmoid(2 * (drawn[t, :, 2 * n :] + both[:, :n] * gates[:, 2 * n :])) - 1  # tanh
             out[t] = new + both[:, n:] * (state - new)
             steps.append((state, gates[:, 2 * n :], both, new))
             state = out[t]
@@ -77,12 +91,11 @@ class RecurrentModel:
         """Natural log probability of each target; with grads, also the slope of the loss by state."""
         w, inner = self.weights, targets < self.classes * self.width
         group = np.where(inner, targets // self.width, targets - self.classes * self.width + self.classes)
-        logits = states @ w["class"] + w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        shares = np.exp(logits)
-        total = shares.sum(axis=1)
         at = np.arange(len(targets))
-        scores = logits[at, group] - np.log(total)
+        shares = states @ w["class"] + w["class_bias"]
+        scores = shares[at, group]
+        total = _exponentials(shares)
+        scores -= np.log(total)
         slopes = None
         if grads is not None:
             shares /= total[:, None]
@@ -96,15 +109,15 @@ class RecurrentModel:
             own = order[ends[k] : ends[k + 1]]
             if not len(own):
                 continue
-            logits = states[own] @ w["word"][k] + w["word_bias"][k]
-            logits -= logits.max(axis=1, keepdims=True)
-            shares, word = np.exp(logits), targets[own] % self.width
-            total, at = shares.sum(axis=1), np.arange(len(own))
-            scores[own] += logits[at, word] - np.log(total)
+            near, word, at = states[own], targets[own] % self.width, np.arange(len(own))
+            shares = near @ w["word"][k] + w["word_bias"][k]
+            picked = shares[at, word]
+            total = _exponentials(shares)
+            scores[own] += picked - np.log(total)
             if grads is not None:
                 shares /= total[:, None]
                 shares[at, word] -= 1
-                grads["word"][k] += states[own].T @ shares
+                grads["word"][k] += near.T @ shares
                 grads["word_bias"][k] += shares.sum(axis=0)
                 slopes[own] += shares @ w["word"][k].T
         return scores, slopes
@@ -131,10 +144,11 @@ class RecurrentModel:
         first = np.flatnonzero(np.append(True, np.diff(flat[order]) > 0))
         grads["input"][flat[order][first]] += np.add.reduceat(rows[order], first, axis=0)
 
-    def run(self, ids: np.ndarray, lengths: np.ndarray, train: bool = False, most_lanes: int = 512, rate: float = 0.01) -> np.ndarray:
-        """Natural log probability of each document; ids holds all documents, each at least one id long.
+    def run(self, ids: np.ndarray, lengths: np.ndarray, train: bool = False, most_lanes: int = 512, rate: float = 0.01, loss_every: int = 4) -> np.ndarray:
+        """Natural log probability of each document (in training, of the words that count); ids holds all documents, each at least one id long.
 
-        With train, weights are updated after each window, by Adam.
+        With train, weights are updated after each window, by Adam.  All words pass
+        through the network; the loss is taken at every loss_every-th of them.
         """
         places, scores = np.cumsum(lengths) - lengths, np.zeros(len(lengths))
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()} if train else {}
@@ -159,6 +173,9 @@ class RecurrentModel:
             out, steps = self._states(x, state[:live], fresh)
             state = out[-1]
             grads = {k: np.zeros_like(v) for k, v in self.weights.items()} if train else None
+            if train:
+                lane = np.arange(live)
+                real = real & ((np.arange(len(x))[:, None] + lane + updates) % loss_every == 0)
             found, slopes = self._outputs(out[real], y[real], grads)
             scores += np.bincount(owner[part].T[real], weights=found, minlength=len(lengths))
             if train:
@@ -166,7 +183,7 @@ class RecurrentModel:
                 full[real] = slopes
                 self._back(x, steps, full, fresh, grads)
                 updates += 1
-                self._update(grads, moments, updates, rate, len(found))
+                self._update(grads, moments, updates, rate, max(1, len(found)))
         return scores
 
     def _update(self, grads: Weights, moments: dict, updates: int, rate: float, tokens: int) -> None:

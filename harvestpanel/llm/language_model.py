@@ -29,7 +29,7 @@ from harvestpanel.llm.storage import settled
 from harvestpanel.llm.text_blocks import Block, blocks
 
 END = -1  # stands for the end token among word hashes
-FORMS = 42
+FORMS = 12
 _BLOCK_BYTES = 12 << 20
 
 
@@ -37,20 +37,20 @@ _BLOCK_BYTES = 12 << 20
 class ModelSize:
     """classes * width words are learned one by one; the counts of shared words go to all tasks."""
 
-    classes: int = 32
+    classes: int = 16
     width: int = 32
-    hidden: int = 16
+    hidden: int = 12
     shared: int = 1 << 18
     rounds: int = 2
 
 
 def _form_values() -> np.ndarray:
-    """A word's form is the highest value of its bytes: plain 0, marks 1, accents 2 to 33, symbols 34 to 41."""
+    """A word's form is the highest value of its bytes: plain 0, marks 1, accents 2 to 9, symbols 10 and 11."""
     values = np.zeros(256, np.int64)
     for byte in range(0x21, 0x7F):
         if not chr(byte).isalnum():
-            values[byte] = 1 if chr(byte) in ".,;:'\"()-?!" else 34 + byte % 8
-    values[0x80:0xC0] = 2 + (np.arange(64) >> 1)
+            values[byte] = 1 if chr(byte) in ".,;:'\"()-?!" else 10 + byte % 2
+    values[0x80:0xC0] = 2 + (np.arange(64) >> 1) % 8
     return values
 
 
