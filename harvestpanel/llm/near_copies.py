@@ -2,12 +2,13 @@
 
 The join follows chosen paths.  Each document has a sketch: for each of many
 random orders of all shingles, its first one.  A run sends a document down a tree
-where every node looks at two orders, and documents go on together while they
-share the first shingle.  Documents that meet in a small bucket are compared.  In
-a bucket too large for that, parts of it are compared; documents that a neighbour
-stands for leave it, and the rest are split again.  Two documents of similarity
-s meet in one run with probability p = 1 - (1 - s p)^2 or more, whatever the
-depth; runs are repeated until the chance to miss a pair is below the target.
+where nodes look at an order or two, and documents go on together while they share
+the first shingle.  Documents that meet in a small bucket are compared.  In a bucket
+too large for that, parts of it are compared; documents that a neighbour stands for
+leave it, and the rest are split again.  A node has 1 / s branches on average, for
+the least similarity s of a link.  So less similar documents thin out from level to
+level, while links don't.  Runs are repeated until the chance to miss a link within
+some levels is below the target.
 
 Comparing sketches finds clusters that may hold links.  Whole shingle sets are
 then compared within clusters, in blocks, so links are exact, and each pair meets
@@ -47,17 +48,20 @@ class JoinRules:
 
     similarity: float = 0.8
     max_missed: float = 1e-4
-    bucket: int = 256
-    near: float = 0.6  # estimated similarity that puts documents into one cluster
-    alike: float = 0.9  # estimated similarity at which one document stands for another
+    levels: int = 3
+    bucket: int = 2048
+    near: float = 0.5  # estimated similarity that puts documents into one cluster
+    alike: float = 0.8  # estimated similarity at which one document stands for another
     block_documents: int = 1024
     block_words: int = 1_000_000
 
     @property
     def runs(self) -> int:
-        """Runs until the target; a pair meets in one run with the limit of p = 1 - (1 - s p)^2."""
-        s = self.similarity
-        return math.ceil(math.log(self.max_missed) / math.log(1 - (2 * s - 1) / s**2))
+        """Runs until the target; each starts with two orders, and later nodes have one, and maybe another."""
+        s, met = self.similarity, 1.0
+        for _ in range(self.levels):
+            met = 1 - (1 - s * met) * (1 - (1 / s - 1) * s * met)
+        return math.ceil(math.log(self.max_missed) / (2 * math.log(1 - s * met)))
 
 
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,17 +180,18 @@ def _compare(bucketed: DataFrame, rules: JoinRules) -> DataFrame:
                 if large[a]:
                     on += (a + np.flatnonzero(open_rows)).tolist()
             left, right, on = (np.array(x, np.int64) for x in (left, right, on))
-            with np.errstate(over="ignore"):  # two orders, chosen by the node, make the next nodes
-                step = nodes[on].view(_U)
-                next_nodes = []
-                for turn in (1, 2):
-                    order = mix(step + _U(turn))
-                    shared = sketches[on, (order % _U(ORDERS)).astype(np.int64)]
-                    next_nodes.append(mix(order + shared.astype(_U)).view(np.int64))
-            out = np.concatenate([ids[left], ids[on], ids[on]])
-            other = pa.array(np.concatenate([ids[right], np.zeros(2 * len(on), np.int64)]), mask=np.arange(len(out)) >= len(left))
-            node = pa.array(np.concatenate([np.zeros(len(left), np.int64), *next_nodes]), mask=np.arange(len(out)) < len(left))
-            yield pa.RecordBatch.from_arrays([pa.array(out), other, node], ["a", "b", "node"])
+            went, next_nodes = [], []
+            for turn in (1, 2):  # the node chooses the next orders: one, and with the rest of the chance another
+                with np.errstate(over="ignore"):
+                    order = mix(nodes[on].view(_U) + _U(turn))
+                taken = (order >> _U(11)) * 2.0**-53 < (1 if turn == 1 else 1 / rules.similarity - 1)
+                shared = sketches[on, (order % _U(ORDERS)).astype(np.int64)]
+                next_nodes.append(mix(order ^ (shared.astype(_U) << _U(32)))[taken].view(np.int64))
+                went.append(ids[on[taken]])
+            out, node = np.concatenate([ids[left], *went]), np.concatenate([np.zeros(len(left), np.int64), *next_nodes])
+            is_edge = np.arange(len(out)) < len(left)
+            other = np.concatenate([ids[right], np.zeros(len(out) - len(left), np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(out), pa.array(other, mask=~is_edge), pa.array(node, mask=is_edge)], ["a", "b", "node"])
 
     return bucketed.mapInArrow(compare, "a long, b long, node long")
 
