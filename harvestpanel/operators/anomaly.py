@@ -174,7 +174,7 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
 
     ``scored`` holds ``actual_yield, predicted_yield, actual_production,
     predicted_production``; each target uses the rows where both of its values
-    are present.
+    are present.  A target without such rows has n = 0 and no figures.
     """
     pairs = scored.select(
         F.explode(
@@ -188,14 +188,15 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
             )
         ).alias("pair")
     ).select("pair.*")
-    return metrics_of(pairs.filter(F.col("a").isNotNull() & F.col("p").isNotNull()), "target", "a", "p")
+    complete = F.col("a").isNotNull() & F.col("p").isNotNull()
+    return metrics_of(pairs.select("target", *[F.when(complete, F.col(c)).alias(c) for c in ("a", "p")]), "target", "a", "p")
 
 
 def metrics_of(pairs: DataFrame, group: str, actual: str, predicted: str) -> DataFrame:
     """Row count, MAE, RMSE and R squared = 1 - SSE / SST per group, in one aggregate."""
     err = F.col(actual) - F.col(predicted)
     agg = pairs.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(err).alias("n"),
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err * err).alias("mse"),
         F.sum(err * err).alias("sse"),

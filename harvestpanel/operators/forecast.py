@@ -441,10 +441,16 @@ def forecast_summary(forecast: DataFrame) -> DataFrame:
 
 
 def _signed(col: Column) -> Column:
-    rounded = round_half_even(col, 1)
+    rounded = round_half_even(col, 1) + F.lit(0.0)  # turns -0.0 into 0.0
     return F.concat(F.when(rounded >= 0, F.lit("+")).otherwise(F.lit("")), F.format_string("%.1f", rounded))
 
 
+def district_history(requests: DataFrame, features: DataFrame) -> DataFrame:
+    """The feature rows of every requested district, whatever season and year the requests name."""
+    wanted = requests.select(F.upper(spec.KEY).alias(spec.KEY)).distinct()
+    return features.join(wanted, spec.KEY, "left_semi").select(spec.KEY, spec.SEASON, spec.YEAR, spec.AVG_YIELD, spec.PRODUCTION)
+
+
 def forecast_table(baseline: DataFrame, forecast: DataFrame, requests: DataFrame) -> DataFrame:
     """Display rows per request: the base year, then each forecast year with
     yield to one decimal, production with thousands separators and a signed change."""

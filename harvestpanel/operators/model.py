@@ -151,6 +151,19 @@ def prepare_training(features: DataFrame, config: TrainConfig = TrainConfig()):
     return codes, scaler, assembled
 
 
+def held_out_predictions(features: DataFrame, target: str, config: TrainConfig = TrainConfig()) -> DataFrame:
+    """Fit only the model of ``target`` and give its ``predicted`` beside the ``actual`` value of each held-out row."""
+    ensure_checkpoint_dir(features.sparkSession)
+    _, _, assembled = prepare_training(features, config)
+    learner, column = (_forest(config), "pred_yield") if target == spec.AVG_YIELD else (_boosted(config), "pred_production")
+    fit_rows = assembled.filter(~F.col("in_test")).repartition(features.sparkSession.sparkContext.defaultParallelism)
+    fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = learner.fit(fit_rows)
+    fit_rows.unpersist()
+    scored = fitted.transform(assembled.filter("in_test"))
+    return scored.select(*ROW_ID, F.col(target).alias("actual"), F.col(column).alias("predicted"))
+
+
 def train(features: DataFrame, config: TrainConfig = TrainConfig()) -> TrainingRun:
     """Fit codes, scaler and both models on the feature table."""
     ensure_checkpoint_dir(features.sparkSession)
@@ -268,19 +281,18 @@ def save_bundle(bundle: Bundle | None, path: str) -> str:
     return folder
 
 
-_LOADED: dict[tuple[str, str], Bundle] = {}
+_LOADED: dict[tuple[str, str, str], Bundle] = {}
 
 
 def load_bundle(spark: SparkSession, path: str, use_cache: bool = True) -> Bundle:
     """The newest complete bundle saved under ``path``.
 
-    Loaded bundles are remembered per (path, version) for the life of the
-    process, unless ``use_cache`` is false.
+    Loaded bundles are remembered per application, path and version, unless ``use_cache`` is false.
     """
     entry = snapshots.latest(spark, path)
     if entry is None:
         raise FileNotFoundError(f"no complete model bundle at {path}")
-    cache_key = (path, entry["version"])
+    cache_key = (spark.sparkContext.applicationId, path, entry["version"])
     if use_cache and cache_key in _LOADED:
         return _LOADED[cache_key]
     folder = f"{path.rstrip('/')}/{entry['version']}"

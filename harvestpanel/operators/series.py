@@ -248,13 +248,15 @@ def _lag_stats(resid: DataFrame) -> DataFrame:
         F.sum(a * b).alias("s_ab"),
         F.sum(d).alias("s_d"),
         F.sum(d * d).alias("s_dd"),
+        # Sums of fractions are rounded, so whether a side is constant is judged by its range.
+        ((F.min(a) < F.max(a)) & (F.min(b) < F.max(b))).alias("varies"),
     )
     m = F.col("m")
     var_a = m * F.col("s_aa") - F.col("s_a") * F.col("s_a")
     var_b = m * F.col("s_bb") - F.col("s_b") * F.col("s_b")
     cov = m * F.col("s_ab") - F.col("s_a") * F.col("s_b")
     spread = F.sqrt(F.greatest(m * F.col("s_dd") - F.col("s_d") * F.col("s_d"), F.lit(0.0))) / m
-    stats = sums.select(*SERIES, "lag", spread.alias("step_std"), safe_correlation(cov, var_a, var_b).alias("corr"))
+    stats = sums.select(*SERIES, "lag", spread.alias("step_std"), F.when(F.col("varies"), safe_correlation(cov, var_a, var_b)).alias("corr"))
     return stats.groupBy(*SERIES).agg(
         F.max(F.when(F.col("lag") == 1, F.col("step_std"))).alias("step_std"),
         F.max(F.when(F.col("lag") == 1, F.col("corr"))).alias("corr_1"),

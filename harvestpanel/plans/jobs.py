@@ -27,12 +27,19 @@ from harvestpanel.sources.tables import (
     SEASON_FILES,
     YIELD_CHECKS,
     read_table,
+    stream_path,
     table_path,
 )
 
 
+def rebuilt_panel_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where a panel rebuilt from this folder's season files is published."""
+    return work_path(spark, "rebuilt_panel", tag_for(tables_dir))
+
+
 def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, PANEL)
+    """The saved panel: the newest one rebuilt from season files, else the stored table."""
+    return panel_store.read_panel(spark, table_path(tables_dir, PANEL), rebuilt_panel_path(spark, tables_dir))
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,29 +252,14 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.select(spec.KEY, spec.SEASON, spec.YEAR, spec.AVG_YIELD, spec.PRODUCTION, "in_test")
 
 
-def _test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bundle = trained_bundle(spark, tables_dir)
-    _, _, assembled = model.prepare_training(feature_table(spark, tables_dir), bundle.config)
-    run = model.TrainingRun(bundle, assembled)
-    return run.test_predictions()
-
-
 def train_yield_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forest yield predictions on the held-out rows."""
-    return _test_predictions(spark, tables_dir).select(
-        spec.KEY, spec.SEASON, spec.YEAR, F.col(spec.AVG_YIELD).alias("actual"), F.col("pred_yield").alias("predicted")
-    )
+    """Fit the forest on the current panel: its yield predictions on the held-out rows."""
+    return model.held_out_predictions(feature_table(spark, tables_dir), spec.AVG_YIELD)
 
 
 def train_production_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Boosted-tree production predictions on the held-out rows."""
-    return _test_predictions(spark, tables_dir).select(
-        spec.KEY,
-        spec.SEASON,
-        spec.YEAR,
-        F.col(spec.PRODUCTION).alias("actual"),
-        F.col("pred_production").alias("predicted"),
-    )
+    """Fit the boosted trees on the current panel: their production predictions on the held-out rows."""
+    return model.held_out_predictions(feature_table(spark, tables_dir), spec.PRODUCTION)
 
 
 BATCH_COLUMNS = ["request_id", spec.KEY, spec.SEASON, spec.YEAR]
@@ -344,6 +336,11 @@ def history_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.history_slice(_forecast_requests(spark, tables_dir), feature_table(spark, tables_dir))
 
 
+def district_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yield and production of both seasons for every district that forecast requests name."""
+    return forecast.district_history(_forecast_requests(spark, tables_dir), feature_table(spark, tables_dir))
+
+
 def projected_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplied areas moved along their drift, without noise."""
     return forecast.projected_inputs(_forecast_requests(spark, tables_dir), feature_table(spark, tables_dir))
@@ -439,10 +436,11 @@ def export_panel_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_store.read_panel_csv(spark, folder, panel_store.PANEL_TYPES)
 
 
-def load_or_build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features of the saved panel, rebuilding it from season files only when unreadable."""
+def load_or_build_features(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
+    """Features of the saved panel, rebuilding it from season files when unreadable or asked to."""
+    rebuilt = rebuilt_panel_path(spark, tables_dir)
     return panel_store.load_or_build_features(
-        spark, table_path(tables_dir, PANEL), _landing(spark, tables_dir), refresh=False
+        spark, table_path(tables_dir, PANEL), _landing(spark, tables_dir), refresh=refresh, rebuilt_path=rebuilt
     )
 
 
@@ -469,7 +467,7 @@ def _stream_base(spark: SparkSession, tables_dir: str, name: str) -> str:
 def stream_ingest_season_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landing table as a stream and return the resulting panel table."""
     base = _stream_base(spark, tables_dir, "season_files")
-    landing = streams.season_file_stream(spark, tables_dir, f"{SEASON_FILES}.parquet")
+    landing = streams.season_file_stream(spark, stream_path(tables_dir, SEASON_FILES))
     query = streams.ingest_stream(
         landing, f"{base}/panel", f"{base}/rejected_files", f"{base}/file_report", f"{base}/checkpoint"
     )
@@ -481,7 +479,7 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score prediction requests as a stream and return the scored table."""
     base = _stream_base(spark, tables_dir, "requests")
     schema = read_table(spark, tables_dir, PREDICT_REQUESTS).schema
-    requests = streams.table_stream(spark, tables_dir, schema, f"{PREDICT_REQUESTS}.parquet")
+    requests = streams.table_stream(spark, stream_path(tables_dir, PREDICT_REQUESTS), schema)
     query = streams.score_stream(requests, trained_bundle(spark, tables_dir), f"{base}/scores", f"{base}/checkpoint")
     streams.run_to_end(query)
     return spark.read.parquet(f"{base}/scores")
@@ -491,7 +489,7 @@ def stream_flag_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge checks as a stream and return the verdict table."""
     base = _stream_base(spark, tables_dir, "checks")
     schema = read_table(spark, tables_dir, YIELD_CHECKS).schema
-    checks = streams.table_stream(spark, tables_dir, schema, f"{YIELD_CHECKS}.parquet")
+    checks = streams.table_stream(spark, stream_path(tables_dir, YIELD_CHECKS), schema)
     stats_table = streams.frozen_key_stats(key_stats(spark, tables_dir), f"{base}/key_stats")
     query = streams.check_stream(checks, stats_table, f"{base}/verdicts", f"{base}/checkpoint")
     streams.run_to_end(query)

@@ -9,6 +9,8 @@ that readers use.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,19 +36,28 @@ def panel_schema_ok(df: DataFrame) -> bool:
     return all(types.get(c) == PANEL_TYPES[c] for c in spec.PANEL_COLUMNS)
 
 
-def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """The saved panel at ``path``: the newest published version, else plain Parquet."""
-    if snapshots.latest(spark, path) is not None:
-        return snapshots.read_published(spark, path)
+def read_panel(spark: SparkSession, path: str, rebuilt_path: str | None = None) -> DataFrame:
+    """The saved panel: the newest version published at ``rebuilt_path`` or ``path``, else plain Parquet at ``path``."""
+    for base in (rebuilt_path, path):
+        if base is not None and snapshots.latest(spark, base) is not None:
+            return snapshots.read_published(spark, base)
     return spark.read.parquet(path)
 
 
-def try_read_panel(spark: SparkSession, path: str) -> DataFrame | None:
+#: What Spark says of a file that isn't Parquet, as opposed to storage that fails for the moment.
+DAMAGED = re.compile("is not a Parquet file|CANNOT_READ_FILE_FOOTER|Could not read footer|FAILED_READ_FILE.CANNOT_READ")
+
+
+def try_read_panel(spark: SparkSession, path: str, rebuilt_path: str | None = None) -> DataFrame | None:
     """The saved panel when it is readable with the panel's columns and types, else None."""
     try:
-        panel = read_panel(spark, path)
+        panel = read_panel(spark, path, rebuilt_path)
     except (AnalysisException, FileNotFoundError):
         return None
+    except Exception as error:
+        if DAMAGED.search(str(error)):
+            return None
+        raise
     return panel if panel_schema_ok(panel) else None
 
 
@@ -61,11 +72,14 @@ def save_panel(panel: DataFrame, path: str) -> DataFrame:
     return read_panel(spark, path)
 
 
-def ingest(landing: DataFrame, panel_path: str, rejects_path: str, report_path: str) -> DataFrame:
+def ingest(
+    landing: DataFrame, panel_path: str, rejects_path: str, report_path: str, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     """Ingest a landing table: publish the panel, the rejected files and the per-file report.
 
     The files are parsed once and the parse is kept for the three outputs.
-    Fails when no file is accepted.  Returns the published panel.
+    Fails when no file is accepted.  Returns the published panel, with all
+    columns or those given.
     """
     parsed = season_files.parsed_files(landing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -74,7 +88,8 @@ def ingest(landing: DataFrame, panel_path: str, rejects_path: str, report_path:
             raise ValueError("no season file could be loaded")
         snapshots.publish_table(parsed.filter(F.col("reason").isNotNull()).select("file_name", "reason"), rejects_path)
         snapshots.publish_table(accepted.select("file_name", spec.SEASON, spec.YEAR, "rows_kept"), report_path)
-        panel = save_panel(season_files.lines_to_rows(parsed), panel_path)
+        rows = season_files.lines_to_rows(parsed)
+        panel = save_panel(rows.select(*columns) if columns else rows, panel_path)
     finally:
         parsed.unpersist()
     return panel
@@ -85,19 +100,23 @@ def load_or_build_features(
     panel_path: str,
     landing: DataFrame,
     refresh: bool = False,
+    rebuilt_path: str | None = None,
 ) -> DataFrame:
     """Features of the saved panel; when it is unreadable or ``refresh`` is set,
-    the panel is first rebuilt from ``landing`` and published at ``panel_path``
-    with the saved panel's columns."""
+    the panel is first rebuilt from ``landing``.
+
+    A rebuilt panel is published at ``rebuilt_path``, where :func:`read_panel`
+    finds it before the one at ``panel_path``; by default that is
+    ``panel_path`` itself.  Rejected files and the per-file report are
+    published beside it.
+    """
     if not refresh:
-        current = try_read_panel(spark, panel_path)
+        current = try_read_panel(spark, panel_path, rebuilt_path)
         if current is not None:
             return build_feature_table(current)
-    report = season_files.ingest_file_report(landing)
-    if report.limit(1).count() == 0:
-        raise ValueError("no season file could be loaded")
-    rebuilt = season_files.panel_rows(landing).select(*spec.PANEL_COLUMNS)
-    return build_feature_table(save_panel(rebuilt, panel_path))
+    target = (rebuilt_path or panel_path).rstrip("/")
+    rebuilt = ingest(landing, target, f"{target}_rejected_files", f"{target}_file_report", spec.PANEL_COLUMNS)
+    return build_feature_table(rebuilt)
 
 
 def _plain_decimal(col) -> F.Column:

@@ -69,22 +69,6 @@ def period_columns(file_name: Column) -> tuple[Column, Column]:
     return season, year
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Spread file rows over the cluster's cores when the scan yields fewer splits.
-
-    A landing table of small files can fit in one Parquet split, which would
-    parse every file in a single task.  A large table already arrives in many
-    splits and is left as it is, without a shuffle, as is a stream, whose
-    batches are sized by the trigger.
-    """
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores)
-
-
 def csv_files(landing: DataFrame) -> DataFrame:
     """Only files whose name ends in ``.csv`` (case-sensitive) are read."""
     return landing.filter(F.col("file_name").endswith(CSV_SUFFIX))
@@ -122,7 +106,7 @@ def parsed_files(landing: DataFrame) -> DataFrame:
     raw = F.split(text, LINE_BREAK, -1)
     # A final empty piece only means the file ended with a line break.
     lines = F.when(F.element_at(raw, -1) == "", F.slice(raw, 1, F.size(raw) - 1)).otherwise(raw)
-    files = spread(csv_files(landing)).select(
+    files = csv_files(landing).select(
         "file_name",
         season.alias(spec.SEASON),
         year.alias(spec.YEAR),
@@ -178,20 +162,13 @@ def panel_rows(landing: DataFrame) -> DataFrame:
     return lines_to_rows(parsed_files(landing))
 
 
-# Files above this size have their lines spread over the cluster before the
-# line parse, so one very large file is not parsed in a single task.
-LARGE_FILE_BYTES = 128 * 1024 * 1024
-
-
-def lines_to_rows(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def lines_to_rows(files: DataFrame) -> DataFrame:
     """Panel rows from the output of :func:`parsed_files`.
 
     Rejected files contribute no lines through the generator itself rather
-    than through a filter: a filter on the parse result would be pushed below
-    the spreading shuffle and into the scan, repeating the parse there.
-    Lines of files larger than ``large_file_bytes`` are spread round-robin over
-    the cluster before they are parsed; other lines are parsed where their
-    file was read.
+    than through a filter, which would be pushed into the scan and repeat the
+    parse there.  Lines are parsed where their file was read; a caller with few
+    large splits can repartition the landing table first.
     """
     wanted = (spec.KEY, *spec.MEASURES, spec.REMARKS)
     indexes = [F.array_position(F.col("_header"), c).alias(f"_i_{c}") for c in wanted]
@@ -201,12 +178,8 @@ def lines_to_rows(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     ]
     accepted_lines = F.when(F.col("reason").isNull(), F.col("_data"))
     lines = files.select(
-        spec.SEASON, spec.YEAR, "_bytes", *indexes, *has_total, F.explode(accepted_lines).alias("_line")
+        spec.SEASON, spec.YEAR, *indexes, *has_total, F.explode(accepted_lines).alias("_line")
     )
-    if not lines.isStreaming:
-        large = F.col("_bytes") > F.lit(large_file_bytes)
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        lines = lines.filter(~large).unionByName(lines.filter(large).repartition(cores))
     cells = lines.select(
         spec.SEASON,
         spec.YEAR,

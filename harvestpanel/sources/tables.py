@@ -20,6 +20,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table's path for a stream: written as a pattern, it may be one file as well as a folder of files."""
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name`` of ``folder``."""
     return spark.read.parquet(table_path(folder, name))

@@ -8,9 +8,10 @@ checkpoint folder, so a stopped or failed query resumes where it left off:
   ingest rules, through the exactly-once Parquet file sink: a batch replayed
   after a failure is committed once, and files of a failed attempt are never
   read.
-* requests: repeated requests are dropped with a watermark on ``submitted_at``
-  (state kept for the allowed lateness only), scored with a bundle loaded
-  once, and appended with the exactly-once Parquet file sink.
+* requests: each request_id is scored once, however late it or its repeat
+  arrives, with a bundle loaded once, and appended with the exactly-once
+  Parquet file sink.  State holds one key per request, so sessions should keep
+  it in RocksDB, as the recommended settings do.
 * checks: verdicts against district statistics computed once at start,
   appended with the exactly-once Parquet file sink.
 """
@@ -25,11 +26,6 @@ from harvestpanel import spec
 from harvestpanel.operators import anomaly, model
 from harvestpanel.sources import season_files, snapshots
 
-# Requests may arrive up to this long after later-submitted ones and are
-# still scored; a repeat of a request is dropped within the same span.
-DEFAULT_LATENESS = "45 days"
-
-
 def _run(writer, available_now: bool) -> StreamingQuery:
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return writer.trigger(**trigger).start()
@@ -41,7 +37,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def season_file_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of landing-table rows from Parquet files matching ``pattern`` in ``folder``."""
+    """A stream of landing-table rows from a Parquet file, or from the files matching ``pattern`` in a folder."""
     reader = spark.readStream.schema(season_files.LANDING_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -95,7 +91,7 @@ def table_stream(
     pattern: str = "*.parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of rows from Parquet files matching ``pattern`` in ``folder``, oldest first."""
+    """A stream of rows from a Parquet file, or from the files matching ``pattern`` in a folder, oldest first."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -107,11 +103,10 @@ def score_stream(
     bundle: model.Bundle,
     out_table: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start scoring each new request once and appending the scores."""
-    distinct = requests.withWatermark("submitted_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
+    distinct = requests.dropDuplicates(["request_id"])
     scored = model.predict(bundle, distinct, ["request_id", spec.KEY, spec.SEASON, spec.YEAR])
     writer = scored.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _run(writer.option("path", out_table), available_now)

@@ -157,8 +157,6 @@ def test_folder_names_are_decoded(spark, tmp_path):
     assert season_files.panel_rows(landing).count() == 3
 
 
-def test_large_files_are_spread_with_the_same_rows(landing):
-    parsed = season_files.parsed_files(landing)
-    spread_all = season_files.lines_to_rows(parsed, large_file_bytes=0).collect()
-    in_place = season_files.lines_to_rows(parsed).collect()
-    assert sorted(map(str, spread_all)) == sorted(map(str, in_place))
+def test_spread_landing_rows_give_the_same_panel(landing):
+    spread = season_files.panel_rows(landing.repartition(7)).collect()
+    assert sorted(map(str, spread)) == sorted(map(str, season_files.panel_rows(landing).collect()))
