@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,13 +99,30 @@ def _repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     return met.where(~is_first | F.col("varied")).select("doc_id", "place", (~is_first).alias("repeats"))
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """doc_id and the text as compressed bytes, for joins that move all texts."""
+
+    def squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            texts = [compressor.compress(x or b"") for x in batch.column("text").cast(pa.large_binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+    return docs.mapInArrow(squeeze, "doc_id long, text binary")
+
+
+def _texts(batch: pa.RecordBatch) -> pa.Array:
+    expander = zstandard.ZstdDecompressor()
+    return pa.array([expander.decompress(x) for x in batch.column("text").to_pylist()], pa.large_binary())
+
+
 def _partly_repeated(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """doc_id and place of single windows in the runs that occur earlier in another of the runs."""
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lists = batch.column("doc_id").to_numpy(), batch.column("places")
-            for first, end, block in blocks(batch.column("text")):
+            for first, end, block in blocks(_texts(batch)):
                 own = lists.slice(first, end - first)
                 places = own.flatten().to_numpy()
                 rows = np.repeat(np.arange(block.size), own.value_lengths().to_numpy())
@@ -126,13 +144,14 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """doc_id, n_words, n_removed and the kept text, its words joined by one space, for every document."""
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     runs = settled(_repeated_runs(keyed, window))
-    single = _partly_repeated(keyed, runs, window)
+    packed = _compressed(keyed)
+    single = _partly_repeated(packed, runs, window)
     places = runs.where("repeats").select("doc_id", "place").union(single).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("places")
-            for first, end, block in blocks(batch.column("text")):
+            for first, end, block in blocks(_texts(batch)):
                 n_words = np.diff(block.word_offsets)
                 own = lists.slice(first, end - first)
                 places = own.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -150,7 +169,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                     ["doc_id", "n_words", "n_removed", "kept"],
                 )
 
-    joined = keyed.join(places, "doc_id", "left").select("doc_id", "text", "places")
+    joined = packed.join(places, "doc_id", "left").select("doc_id", "text", "places")
     cleaned = joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
     return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
