@@ -24,6 +24,7 @@ from harvestpanel import spec
 from harvestpanel.functions.columns import hash_normal, round_half_even, trunc_double
 from harvestpanel.operators.features import request_key
 from harvestpanel.operators.model import Bundle, predict
+from harvestpanel.operators.scenarios import completed_requests
 from harvestpanel.operators.series import cycle_effects, series_residuals_and_profile
 
 PROFILE_LOOKUP_COLUMNS = (
@@ -337,30 +338,13 @@ def forecast_adjustments(requests: DataFrame, features: DataFrame) -> DataFrame:
     return steps.filter(F.col("step") >= 1).select("request_id", "step", *COMPONENTS, "total_adjustment")
 
 
-EXPECTED_PATH_COLUMNS = (
-    "request_id",
-    "step",
-    "year",
-    "base_prediction",
-    "base_production",
-    "predicted_yield",
-    "predicted_production",
-    "lower_yield",
-    "upper_yield",
-    "lower_production",
-    "upper_production",
-    "yield_change",
-    "production_change",
-)
-
-
-def forecast_expected_path(requests: DataFrame, features: DataFrame, bundle: Bundle) -> DataFrame:
-    """Forecast of every future step with random terms at their mean."""
-    steps = forecast_steps(requests, features, bundle, noise_scale=0.0)
+def _path(steps: DataFrame, *extra: Column) -> DataFrame:
+    """The future steps with scores, bands and changes; extra columns follow the year."""
     return steps.filter(F.col("step") >= 1).select(
         "request_id",
         "step",
         F.col(STEP_YEAR).alias("year"),
+        *extra,
         F.col("my").alias("base_prediction"),
         F.col("mp").alias("base_production"),
         F.col("y").alias("predicted_yield"),
@@ -374,6 +358,22 @@ def forecast_expected_path(requests: DataFrame, features: DataFrame, bundle: Bun
     )
 
 
+def forecast_expected_path(requests: DataFrame, features: DataFrame, bundle: Bundle) -> DataFrame:
+    """Forecast of every future step with random terms at their mean."""
+    return _path(forecast_steps(requests, features, bundle, noise_scale=0.0))
+
+
+def forecast_from_history(requests: DataFrame, features: DataFrame, bundle: Bundle, defaults: DataFrame) -> DataFrame:
+    """The expected path of requests after their areas are completed from district history.
+
+    A request needs no more than a district, season, year and horizon.  The
+    completed totals are given beside each step, before they are projected.
+    """
+    steps = forecast_steps(completed_requests(requests, defaults), features, bundle, noise_scale=0.0)
+    totals = {"total_sown": spec.TOTAL_SOWN, "total_harvested": spec.TOTAL_HARVESTED}
+    return _path(steps, *[F.col(area).cast("long").alias(name) for name, area in totals.items()])
+
+
 def batch_forecast(
     requests: DataFrame, features: DataFrame, bundle: Bundle, noise_scale: float = 1.0, seed: int = spec.SEED
 ) -> DataFrame:

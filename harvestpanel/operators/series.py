@@ -181,6 +181,14 @@ def input_trends(features: DataFrame) -> DataFrame:
     return series_fits(series_points(features)).select(*SERIES, *INPUT_SLOPES)
 
 
+def residuals(points: DataFrame, fits: DataFrame) -> DataFrame:
+    """Each point with its residual from the series' line."""
+    line = fits.select(*SERIES, "n", "slope", "intercept")
+    joined = points.join(line, list(SERIES), "inner")
+    residual = F.col(spec.AVG_YIELD) - (F.col("intercept") + F.col("slope") * F.col(spec.YEAR).cast("double"))
+    return joined.withColumn("residual", residual)
+
+
 def positioned_residuals(points: DataFrame, fits: DataFrame) -> DataFrame:
     """Each point with its 0-based position in series order and its residual from the line."""
     positioned = ordered_position(
@@ -188,10 +196,7 @@ def positioned_residuals(points: DataFrame, fits: DataFrame) -> DataFrame:
         SERIES,
         [spec.YEAR, spec.AVG_YIELD, spec.PRODUCTION],
     )
-    line = fits.select(*SERIES, "n", "slope", "intercept")
-    joined = positioned.join(line, list(SERIES), "inner")
-    residual = F.col(spec.AVG_YIELD) - (F.col("intercept") + F.col("slope") * F.col(spec.YEAR).cast("double"))
-    return joined.withColumn("residual", residual)
+    return residuals(positioned, fits)
 
 
 def detrend(features: DataFrame) -> DataFrame:
@@ -298,7 +303,7 @@ def series_variability(features: DataFrame) -> DataFrame:
     """Population deviation of yield, of production and of the line residual."""
     points = series_points(features)
     fits = series_fits(points)
-    spread = _residual_spread(positioned_residuals(points, fits))
+    spread = _residual_spread(residuals(points, fits))
     return fits.join(spread, list(SERIES), "left").select(
         *SERIES, "yield_std", "production_std", "residual_std"
     )

@@ -365,6 +365,14 @@ def forecast_expected_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def forecast_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of every request, with areas it leaves out completed from district history."""
+    features = feature_table(spark, tables_dir)
+    return forecast.forecast_from_history(
+        _forecast_requests(spark, tables_dir), features, trained_bundle(spark, tables_dir), stats.key_defaults(features)
+    )
+
+
 def batch_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full forecast of every request over its horizon."""
     return forecast.batch_forecast(

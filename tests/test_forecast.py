@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from harvestpanel import spec
 from harvestpanel.operators import features as feat
-from harvestpanel.operators import forecast, model
+from harvestpanel.operators import forecast, model, stats
 from harvestpanel.sources.tables import read_table
 
 SMALL = model.TrainConfig(forest_trees=6, boost_rounds=3)
@@ -92,3 +93,20 @@ def test_summary_table_and_components(inputs, full):
     assert summary.count() == full.select("request_id").distinct().count()
     comps = forecast.forecast_components(full)
     assert comps.count() == 8 * full.filter("step = 1").count()
+
+
+def test_forecast_completes_areas_from_history(spark, inputs):
+    features, requests, bundle = inputs
+    defaults = stats.key_defaults(features)
+    known = defaults.orderBy("District").first()
+    # Made-up requests: nothing but a district, season, year and horizon; the same areas written out; an unknown district.
+    own = (float(known.major_sown), float(known.minor_sown), float(known.rainfed_sown))
+    areas = [(None,) * 8, (*own, 1.0, 2.0, 3.0, 4.0, 5.0), (None,) * 8]
+    names = [known.District, known.District.lower(), "NOWHERE"]
+    rows = [(i, names[i], "Yala", 2023, 2, *areas[i]) for i in range(3)]
+    schema = "request_id long, District string, Season string, Year int, horizon int, " + ", ".join(f"{a} double" for a in spec.AREAS)
+    found = forecast.forecast_from_history(spark.createDataFrame(rows, schema), features, bundle, defaults)
+    got = {(r.request_id, r.step): tuple(r)[2:] for r in found.collect()}
+    assert sorted(got) == [(i, step) for i in range(3) for step in (1, 2)]
+    assert got[0, 1] == got[1, 1] and got[0, 2] == got[1, 2]
+    assert got[0, 1][:2] == (2024, int(sum(own))) and got[2, 1][:3] == (2024, 35000, 18000 + 9000 + 3600)
