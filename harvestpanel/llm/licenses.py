@@ -90,14 +90,17 @@ def license_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, mark
     minima = [F.min(F.xxhash64("shingle", F.lit(i))) for i in range(_bands(containment))]
 
     text_key = F.concat_ws(":", "doc_id", F.xxhash64("text"))
-    marked = settled(docs.where(F.col("text").rlike(f"(?i){markers}")).select(text_key.alias("key"), "doc_id", "text").dropDuplicates(["key"]))
-    shingled = _shingled(marked.select("key", "text")).select("key", F.posexplode("shingles").alias("place", "shingle"))
+    marked = _shingled(docs.where(F.col("text").rlike(f"(?i){markers}")).select(text_key.alias("key"), "doc_id", "text"))
+    # A window shares a MinHash value with a template only if it holds a shingle of one.
+    sought = [row.shingle for row in known.select(F.explode("shingles").alias("shingle")).distinct().collect()]
+    held = settled(marked.where(F.arrays_overlap("shingles", F.array(*map(F.lit, sought)))).dropDuplicates(["key"]))
+    shingled = held.select("key", F.posexplode("shingles").alias("place", "shingle"))
     windows = _windows(shingled, steps)
     signed = windows.groupBy("key", "step", "window").agg(F.array(*minima).alias("minima")).select("key", "step", "window", F.posexplode("minima").alias("band", "value"))
     parts = known.select("license", "step", "size", F.explode("shingles").alias("shingle"))
     wanted = parts.groupBy("license", "step").agg(F.array(*minima).alias("minima")).select("license", "step", F.posexplode("minima").alias("band", "value"))
     met = signed.join(F.broadcast(wanted), ["step", "band", "value"]).select("key", "step", "window", "license").distinct()
-    shared = windows.join(met, ["key", "step", "window"]).join(F.broadcast(parts), ["license", "step", "shingle"])
+    shared = windows.join(F.broadcast(parts), ["step", "shingle"]).join(met, ["key", "step", "window", "license"])
     found = shared.groupBy("key", "step", "window", "license", "size").agg((F.count_distinct("shingle") / F.col("size")).alias("containment"))
     best = found.where(F.col("containment") >= containment).groupBy("key", "license").agg(F.max("containment").alias("containment"))
-    return best.join(marked.select("key", "doc_id"), "key").select("doc_id", "license", "containment")
+    return best.join(held.select("key", "doc_id"), "key").select("doc_id", "license", "containment")
