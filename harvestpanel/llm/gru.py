@@ -144,11 +144,10 @@ class RecurrentModel:
         first = np.flatnonzero(np.append(True, np.diff(flat[order]) > 0))
         grads["input"][flat[order][first]] += np.add.reduceat(rows[order], first, axis=0)
 
-    def run(self, ids: np.ndarray, lengths: np.ndarray, train: bool = False, most_lanes: int = 512, rate: float = 0.01, loss_every: int = 4) -> np.ndarray:
-        """Natural log probability of each document (in training, of the words that count); ids holds all documents, each at least one id long.
+    def run(self, ids: np.ndarray, lengths: np.ndarray, train: bool = False, most_lanes: int = 512, rate: float = 0.01) -> np.ndarray:
+        """Natural log probability of each document; ids holds all documents, each at least one id long.
 
-        With train, weights are updated after each window, by Adam.  All words pass
-        through the network; the loss is taken at every loss_every-th of them.
+        With train, weights are updated after each window, by Adam, from the loss at all of its words.
         """
         places, scores = np.cumsum(lengths) - lengths, np.zeros(len(lengths))
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()} if train else {}
@@ -173,9 +172,6 @@ class RecurrentModel:
             out, steps = self._states(x, state[:live], fresh)
             state = out[-1]
             grads = {k: np.zeros_like(v) for k, v in self.weights.items()} if train else None
-            if train:
-                lane = np.arange(live)
-                real = real & ((np.arange(len(x))[:, None] + lane + updates) % loss_every == 0)
             found, slopes = self._outputs(out[real], y[real], grads)
             scores += np.bincount(owner[part].T[real], weights=found, minlength=len(lengths))
             if train:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from harvestpanel.llm import credentials, decontamination, language_model, licenses, near_copies, packing, page_text, quality, repeats, token_counts
+from harvestpanel.llm.gru import RecurrentModel
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, row long, words string, key string, places string"
@@ -181,3 +182,10 @@ def test_language_model(spark):
         assert rows[i].base_score == pytest.approx(sum(np.log10((counts[x] + 1) / (total + len(counts) + 1)) for x in tokens))
     held = [row for row in rows.values() if row.held_out]
     assert sum(row.score for row in held) > sum(row.base_score for row in held)
+
+
+def test_training_learns_from_every_word():
+    ids, lengths = np.random.default_rng(1).integers(0, 10, 60), np.array([20, 25, 15])
+    model = RecurrentModel(2, 4, 2, np.arange(10.0))
+    before = model.run(ids, lengths)
+    assert model.run(ids, lengths, train=True) == pytest.approx(before, rel=1e-5)  # one window, so updates come after it
