@@ -1,13 +1,13 @@
 """Benchmark items that leaked into documents, whole or edited.
 
 Short n-grams of the items are seeds.  A document that holds a seed gives the
-passage around it; where the seed is rare, the passage is aligned with the item,
-word by word, by the method of Smith and Waterman.  The score is the best local
-alignment over the item's length: 1 for a whole copy, less for each edit.
+passage around it, which is aligned with the item, word by word, by the method of
+Smith and Waterman.  The score is the best local alignment over the item's length:
+1 for a whole copy, less for each edit.
 
-Rare is meant within an item: seeds far more frequent in the corpus than the
-item's other seeds are left out.  So an item copied into many documents keeps its
-seeds, while runs of everyday words don't bring up documents.
+Every seed counts, however frequent it is in the corpus.  Runs of everyday words
+bring up passages that have little else of the item; where these hold too few of
+its words to reach the least score, the alignment is spared.
 
 Words are compared in lower case (A-Z).  Null or empty texts on either side match
 nothing.  Repeated items are compared once, and items shorter than a seed never
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestpanel.llm.storage import settled
@@ -33,10 +33,9 @@ _NO_ID = (1 << 63) - 1
 
 @dataclass(frozen=True)
 class LeakRules:
-    """seed_words: length of seeds.  rare_factor: how much more frequent than an item's rarer quarter a seed may be."""
+    """seed_words: length of seeds.  slack: words beside the place of a copy that may belong to it."""
 
     seed_words: int = 4
-    rare_factor: int = 10
     min_score: float = 0.5
     slack: int = 10
 
@@ -126,8 +125,8 @@ def _padded(rows: list[np.ndarray], filler: int) -> np.ndarray:
     return out
 
 
-def _aligned(pairs: DataFrame, slack: int) -> DataFrame:
-    """Scores of pairs of an item and the part of a passage that it may cover."""
+def _aligned(pairs: DataFrame, slack: int, min_score: float) -> DataFrame:
+    """Scores of pairs of an item and the part of a passage that it may cover; 0 where min_score is out of reach."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +136,9 @@ def _aligned(pairs: DataFrame, slack: int) -> DataFrame:
             parts = [p[b : max(0, h - s) + len(i) + slack] for p, b, h, s, i in zip(passages, begin.tolist(), high.tolist(), start.tolist(), items, strict=True)]
             scores, ends = np.zeros(len(items)), np.zeros(len(items), np.int64)
             sizes = np.array([max(len(i), len(p)) for i, p in zip(items, parts, strict=True)], np.int64)
-            order = np.argsort(sizes)
+            within_reach = np.array([np.isin(i, p).sum() / len(i) >= min_score for i, p in zip(items, parts, strict=True)], bool)
+            order = np.flatnonzero(within_reach)
+            order = order[np.argsort(sizes[order])]
             at = 0
             while at < len(order):  # rows of about one length at a time
                 end = max(at + 1, int(np.searchsorted(sizes[order], sizes[order[at]] * 1.5 + 8)))
@@ -159,13 +160,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules())
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     found = settled(_passages(keyed, _seed_filter(seeds), rules.seed_words, longest + rules.slack))
     hits = found.select("doc_id", "start", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select("doc_id", "start", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-    counts = hits.groupBy("seed").agg(F.count("*").alias("uses"))
-    usual = F.percentile("uses", F.lit(0.25)).over(Window.partitionBy("item"))
-    rare = seeds.join(counts, "seed").withColumn("usual", usual).where(F.col("uses") <= F.col("usual") * rules.rare_factor).select("seed", "item", "item_place")
     shift = F.col("place") - F.col("item_place")
-    pairs = hits.join(rare, "seed").groupBy("doc_id", "start", "item").agg(F.min(shift).alias("low"), F.max(shift).alias("high"))
+    pairs = hits.join(seeds, "seed").groupBy("doc_id", "start", "item").agg(F.min(shift).alias("low"), F.max(shift).alias("high"))
     pairs = pairs.join(found.select("doc_id", "start", "words"), ["doc_id", "start"]).join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
-    scored = _aligned(pairs, rules.slack).where(F.col("score") >= rules.min_score)
+    scored = _aligned(pairs, rules.slack, rules.min_score).where(F.col("score") >= rules.min_score)
     best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best"))
     return best.select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "item_id", "best.score", "best.end_word")
 

@@ -117,6 +117,15 @@ def test_leaks(spark, docs):
     assert {0, 1, 2, 3}.isdisjoint(row.doc_id for row in decontamination.without_leaks(docs, items).select("doc_id").collect())
 
 
+def test_leaks_of_an_edited_item_in_many_documents(spark):
+    words = BASE.split()[100:140]
+    edited = " ".join("changed" if i in (9, 19, 29) else w for i, w in enumerate(words))
+    texts = [" ".join(words), *(f"{prose(200 + i, 30)} {edited} {prose(300 + i, 30)}" for i in range(60))]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = by_id(decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items))
+    assert {i: row.score for i, row in found.items()} == {0: 1.0} | dict.fromkeys(range(1, 61), 0.85)
+
+
 def test_secrets(docs, spark):
     rows = by_id(credentials.secret_spans(docs))
     assert (rows[12].n_assign, rows[12].n_access, rows[12].n_hex) == (1, 1, 0)
