@@ -6,9 +6,9 @@ itself, by its tag or its class, is left out.  If the page has an article or mai
 element, only that counts.
 
 Templates that don't name themselves are found by repetition.  Element subtrees
-are hashed, and Spark counts on how many different pages of a host each occurs;
-subtrees on many pages are deleted.  Inside an article, this holds only for
-subtrees that are mostly links, so that passages quoted on many pages stay.
+are hashed, inside articles too, and Spark counts on how many different pages of a
+host each occurs.  Subtrees on a large share of the host's pages are deleted, so
+passages that some pages quote stay, however many pages the host has.
 
 Null or empty pages, and pages without text, give an empty text.  Broken markup is
 read as far as it goes: end tags may be missing, and an open quote ends its tag.
@@ -58,7 +58,6 @@ class _Element:
     first: int  # of its blocks
     hidden: bool
     main: bool
-    link_chars: int
 
 
 @dataclass
@@ -85,10 +84,9 @@ def read_page(html: str) -> Page:
     """Cut a page into its blocks; furniture, and all outside an article where there is one, is left out."""
     blocks: list[str] = []
     in_main: list[bool] = []
-    subtrees: list[tuple[str, int, int, bool, int]] = []
-    stack = [_Element("", 0, False, False, 0)]
+    subtrees: list[tuple[str, int, int, bool]] = []
+    stack = [_Element("", 0, False, False)]
     line: list[str] = []
-    link_chars = links = 0
 
     def end_block() -> None:
         text = " ".join(unescape("".join(line)).split())
@@ -100,7 +98,7 @@ def read_page(html: str) -> Page:
     def close() -> None:
         element = stack.pop()
         if len(blocks) > element.first and not element.hidden:
-            subtrees.append((element.tag, element.first, len(blocks), element.main and element.tag not in _MAIN, link_chars - element.link_chars))
+            subtrees.append((element.tag, element.first, len(blocks), element.main and element.tag not in _MAIN))
 
     def close_kinds(kinds: set[str], barrier: set[str]) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -115,23 +113,20 @@ def read_page(html: str) -> Page:
     for match in _TAG.finditer(html):
         if match.start() > at and not stack[-1].hidden:
             line.append(html[at : match.start()])
-            link_chars += (match.start() - at) * (links > 0)
         at = match.end()
         tag = (match[3] or "").lower()
         if not tag:
             continue
         if tag in _INLINE:
-            links = max(0, links + (-1 if match[2] else 1)) if tag == "a" else links
             if tag == "br":
                 line.append(" ")
             elif not match[2] and not stack[-1].hidden and tag not in _EMPTY and _names_furniture(tag, match[4]):
                 end_block()
-                stack.append(_Element(tag, len(blocks), True, stack[-1].main, link_chars))
+                stack.append(_Element(tag, len(blocks), True, stack[-1].main))
             elif match[2] and stack[-1].tag == tag:
                 close()
             continue
         end_block()
-        links = 0
         if match[2]:
             close_kinds({tag}, set())
             continue
@@ -141,7 +136,7 @@ def read_page(html: str) -> Page:
             close_kinds(_ENDS_OWN_KIND[tag], {"ul", "ol", "dl", "table", "select"})
         if tag not in _EMPTY:
             above = stack[-1]
-            stack.append(_Element(tag, len(blocks), above.hidden or _names_furniture(tag, match[4]), above.main or tag in _MAIN, link_chars))
+            stack.append(_Element(tag, len(blocks), above.hidden or _names_furniture(tag, match[4]), above.main or tag in _MAIN))
     if not stack[-1].hidden:
         line.append(html[at:])
     end_block()
@@ -150,15 +145,15 @@ def read_page(html: str) -> Page:
     return _content(blocks, in_main, subtrees)
 
 
-def _content(blocks: list[str], in_main: list[bool], subtrees: list[tuple[str, int, int, bool, int]]) -> Page:
+def _content(blocks: list[str], in_main: list[bool], subtrees: list[tuple[str, int, int, bool]]) -> Page:
     """Keep the article, if any, and the subtrees that may be templates."""
     article = any(in_main)
     place = [0]
     for own in in_main:
         place.append(place[-1] + (own or not article))
     page = Page([x for x, own in zip(blocks, in_main, strict=True) if own or not article])
-    for tag, first, end, inner, links in subtrees:
-        if not article or inner and 2 * links > sum(map(len, blocks[first:end])):
+    for tag, first, end, inner in subtrees:
+        if inner or not article:
             page.subtrees.append((_hash(tag, blocks[first:end]), place[first], place[end]))
     return page
 
@@ -167,15 +162,15 @@ def _host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def site_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
-    """host and the hashes of subtrees that occur on at least so many different pages of it."""
+def site_templates(pages: DataFrame, min_share: float = 0.3, min_pages: int = 5) -> DataFrame:
+    """host and the hashes of subtrees that occur on at least such a share of its different pages, and on so many."""
 
     def subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, found, texts = [], [], []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
                 page = read_page(html)
-                own = {x for x, _, _ in page.subtrees}
+                own = [None, *{x for x, _, _ in page.subtrees}] if page.blocks else []  # None counts the page itself
                 hosts += [host] * len(own)
                 found += own
                 texts += [_hash("", page.blocks) if own else 0] * len(own)
@@ -183,10 +178,13 @@ def site_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
 
     named = pages.select(_host("url").alias("host"), "html").where("host <> '' and html is not null")
     counts = named.mapInArrow(subtrees, "host string, subtree long, page long").distinct().groupBy("host", "subtree").count()
-    return counts.where(F.col("count") >= min_pages).groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    counts = stored(counts.where(F.col("count") >= min_pages))
+    totals = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
+    common = counts.where("subtree is not null").join(totals, "host").where(F.col("count") >= F.col("pages") * min_share)
+    return common.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 
 
-def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+def main_text(pages: DataFrame, min_share: float = 0.3, min_pages: int = 5) -> DataFrame:
     """page_id, url, text and n_chars of every page."""
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +197,7 @@ def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
                 texts.append("\n".join(x for i, x in enumerate(page.blocks) if i not in dropped))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    templates = stored(site_templates(pages, min_pages))
+    templates = stored(site_templates(pages, min_share, min_pages))
     own = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", _host("url").alias("host"))
     joined = own.join(templates, "host", "left").select("page_id", "url", "html", "templates")
     return joined.mapInArrow(extract, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))

@@ -178,6 +178,14 @@ def test_page_text(spark):
     assert found[7].endswith("more\nAlpha Beta") and found[8] == "" and found[9] == "in"
 
 
+def test_page_text_repeated_on_a_host(spark):
+    notice, quoted = "<div>Prices may change.</div>", "<p>A passage that six pages quote.</p>"
+    inside = [(i, "https://a.example/x", f"<article><p>Story {i}</p>{notice}{quoted * (i < 6)}</article>") for i in range(40)]
+    plain = [(i, "https://b.example/x", f"<h1>Story {i}</h1>{notice}{quoted * (i < 46)}") for i in range(40, 80)]
+    found = {row.page_id: row.text for row in page_text.main_text(spark.createDataFrame(inside + plain, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i}" + "\nA passage that six pages quote." * (i % 40 < 6) for i in range(80)}
+
+
 def test_language_model(spark):
     german, english = "der die und das ist nicht".split(), "the of and that is not".split()
     rng = random.Random(3)
