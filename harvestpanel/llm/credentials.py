@@ -3,9 +3,10 @@
 Clear patterns count by themselves.  A long random-looking string, a login name
 or a server address doesn't; such weak parts are reported only where they
 complete each other.  All parts are joined by the interval around them: a secret
-links to identifiers and endpoints of the same document within a scope of so
-many characters.  Joins run on document and stretch of text, so a document with
-many parts is dealt out over tasks.
+links to identifiers and endpoints of the same document with no more than a scope
+of so many characters between them.  Joins run on document and stretch of text, so
+a document with many parts is dealt out over tasks; a long part is in every stretch
+that it covers.
 
 Everything here is DataFrame expressions.  Null texts are empty and hold no
 spans.  Repeated rows get equal results.  Spans count code points from 0, with
@@ -82,11 +83,13 @@ def linked_spans(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     apart = F.filter("weak", lambda w: ~F.exists("clear", lambda c: (c["start"] < w["end"]) & (w["start"] < c["end"])))
     roles = F.array(*(F.lit(ROLES[kind]) for kind in _KINDS))
     some = parts.where(F.size("weak") > 0).select("key", F.explode(F.concat("clear", apart)).alias("part")).distinct()
-    some = some.select("key", "part", F.get(roles, F.col("part.place")).alias("role"), F.floor(F.col("part.start") / scope).alias("stretch"))
-    secrets = some.where("role = 'secret'").select("key", F.col("part").alias("secret"), "stretch")
-    others = some.where("role <> 'secret'").select("key", F.col("part").alias("other"), F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)).alias("stretch"))
-    near = F.abs(F.col("secret.start") - F.col("other.start")) <= scope
-    pairs = secrets.join(others, ["key", "stretch"]).where(near)
+    some = some.select("key", "part", F.get(roles, F.col("part.place")).alias("role"), F.floor(F.col("part.start") / scope).alias("first"), F.floor(F.col("part.end") / scope).alias("last"))
+    secrets = some.where("role = 'secret'").select("key", F.col("part").alias("secret"), F.col("first").alias("secret_first"), F.explode(F.sequence("first", "last")).alias("stretch"))
+    around = F.sequence(F.col("first") - 1, F.col("last") + 1)
+    others = some.where("role <> 'secret'").select("key", F.col("part").alias("other"), (F.col("first") - 1).alias("other_first"), F.explode(around).alias("stretch"))
+    near = F.greatest("secret.start", "other.start") - F.least("secret.end", "other.end") <= scope
+    once = F.col("stretch") == F.greatest("secret_first", "other_first")  # the first stretch that both are in
+    pairs = secrets.join(others, ["key", "stretch"]).where(near & once)
     weak_place = len(CLEAR)
     both = pairs.select("key", F.explode(F.array("secret", "other")).alias("part")).where(F.col("part.place") >= weak_place)
     return both.groupBy("key").agg(F.collect_set("part").alias("linked"))

@@ -138,6 +138,10 @@ def test_secrets(docs, spark):
     key = "Zk3Tq9LmXw82PvRs5NbYc7"
     weak = spark.createDataFrame([(1, f"login: bob7 key {key}"), (2, f"{key} " + "a " * 300 + "login: bob7")], "doc_id long, text string")
     assert {i: row.n_linked for i, row in by_id(credentials.secret_spans(weak)).items()} == {1: 2, 2: 0}
+    long_key = (key * 16)[:344]  # the scope begins where it ends
+    long = spark.createDataFrame([(1, f"{long_key} login: bob7"), (2, f"login: bob7 {'a ' * 90}{long_key}"), (3, f"{long_key} {'a ' * 110}login: bob7")], "doc_id long, text string")
+    assert {i: row.n_linked for i, row in by_id(credentials.secret_spans(long)).items()} == {1: 2, 2: 2, 3: 0}
+    assert by_id(credentials.redacted(long))[1].text == "[secret] [secret]"
 
 
 def test_licenses(spark):
