@@ -11,7 +11,7 @@ its words to reach the least score, the alignment is spared.
 
 Words are compared in lower case (A-Z).  Null or empty texts on either side match
 nothing.  Repeated items are compared once, and items shorter than a seed never
-match.  Rows without a doc_id, or that share one, are judged together.
+match.  Scores of rows without a doc_id, or that share one, are put together.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestpanel.llm.storage import settled
+from harvestpanel.llm.storage import numbered, settled
 from harvestpanel.llm.text_blocks import blocks, gram_hashes, ragged_ranges, whole_grams
 
 _FILTER_BITS = 24
@@ -169,6 +169,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules())
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents in which no benchmark item was found."""
-    found = leaks(docs, benchmark, rules).select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("leaking")).distinct()
-    return docs.join(found, F.coalesce(docs["doc_id"].cast("long"), F.lit(_NO_ID)) == found["leaking"], "left_anti")
+    """The documents in which no benchmark item was found; each row is judged by its own text, whatever its doc_id."""
+    rows = numbered(docs)
+    found = leaks(rows.select(F.col("row_key").alias("doc_id"), "doc.text"), benchmark, rules).select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(found, "row_key", "left_anti").select("doc.*")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestpanel.llm.components import components
-from harvestpanel.llm.storage import settled
+from harvestpanel.llm.storage import numbered, settled
 from harvestpanel.llm.text_blocks import Block, blocks, gram_hashes, mix, whole_grams
 
 SHINGLE_WORDS = 5
@@ -289,6 +289,9 @@ def near_copies(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
-    """The document with the least doc_id of every class; rows that share a doc_id stay or go together."""
-    kept = near_copies(docs, rules).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("kept_id"))
-    return docs.join(kept.distinct(), F.coalesce(docs["doc_id"].cast("long"), F.lit(_NO_ID)) == kept["kept_id"], "left_semi")
+    """One row of every class, with the least doc_id; rows without a doc_id come last, and rows that share one are told apart."""
+    rows = numbered(docs)
+    classes = near_copies(rows.select(F.col("row_key").alias("doc_id"), "doc.text"), rules).select(F.col("doc_id").alias("row_key"), "class_id")
+    ids = rows.select("row_key", F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(_NO_ID)).alias("id"))
+    first = classes.join(ids, "row_key").groupBy("class_id").agg(F.min(F.struct("id", "row_key")).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select("doc.*")

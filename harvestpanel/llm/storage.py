@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def share_checkpoints(spark: SparkSession) -> None:
@@ -33,3 +34,8 @@ def stored(frame: DataFrame) -> DataFrame:
     path = f"{frame.sparkSession.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def numbered(frame: DataFrame) -> DataFrame:
+    """row_key, a number of each row's own, and doc, the row; written once, so that every later step sees the same numbers."""
+    return stored(frame.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("doc")))

@@ -126,6 +126,15 @@ def test_leaks_of_an_edited_item_in_many_documents(spark):
     assert {i: row.score for i, row in found.items()} == {0: 1.0} | dict.fromkeys(range(1, 61), 0.85)
 
 
+def test_rows_without_ids_are_judged_one_by_one(spark):
+    item = " ".join(BASE.split()[100:140])
+    rows = [(i, text) for i in (None, 7) for text in (BASE, BASE, prose(60 + (i or 0), 100), "")]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = [(i, text) for i, text in rows if text != BASE]
+    assert sorted(map(str, map(tuple, decontamination.without_leaks(docs, items).collect()))) == sorted(map(str, clean))
+    assert sorted(map(str, map(tuple, near_copies.one_of_each(docs).collect()))) == sorted(map(str, [*clean, (7, BASE)]))
+
+
 def test_secrets(docs, spark):
     rows = by_id(credentials.secret_spans(docs))
     assert (rows[12].n_assign, rows[12].n_access, rows[12].n_hex) == (1, 1, 0)
