@@ -24,20 +24,41 @@ from pyspark.sql import functions as F
 
 from harvestpanel.llm.storage import settled
 
-#: Short notices and opening words of well-known licenses.
+_CC = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = {"GPL": ("General", ["2", "3"]), "LGPL": ("Lesser General", ["2.1", "3"]), "AGPL": ("Affero General", ["3"])}
+
+#: Notices and opening words of well-known licenses, in their usual variants.  Those of one family differ in more than a match may miss.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "the Apache License, Version 2.0", "under the Apache License 2.0", "under the Apache 2.0 license"],
+    "MIT": [*(f"{x} under the MIT License" for x in ("Released", "Licensed", "Distributed", "Available", "Published")), "terms of the MIT License"],
+    "MIT text": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "GPL text": ["under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "LGPL text": [f"under the terms of the GNU {x} General Public License as published by" for x in ("Lesser", "Library")],
+    "AGPL text": ["under the terms of the GNU Affero General Public License as published by"],
+    "BSD text": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "BSD": ["governed by a BSD-style license", *(f"{x} under the BSD License" for x in ("Released", "Licensed", "Distributed"))],
+    "BSD-2-Clause": ["under the BSD 2-Clause License", "under the 2-clause BSD license"],
+    "BSD-3-Clause": ["under the BSD 3-Clause License", "under the 3-clause BSD license"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        *(f"{x} under the ISC License" for x in ("Released", "Licensed", "Distributed")),
+    ],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v. 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+} | {
+    f"{name}-{version}" + ".0" * ("." not in version): [f"GNU {kind} Public License{x}{version}" for x in (", version ", " v", " ")] for name, (kind, versions) in _GNU.items() for version in versions
+} | {
+    f"CC-{code}-{version}": [f"under a Creative Commons {words} {version} {scope} License", f"Licensed under CC {code} {version}", f"the CC {code} {version} license"]
+    for code, words in _CC.items() for version, scope in (("4.0", "International"), ("3.0", "Unported"))
 }
-MARKERS = r"licen[cs]e|permission|charge|software|redistribut|binary|modification|permitted|conditions"
+MARKERS = r"licen[cs]e|commons|permission|charge|software|redistribut|binary|modification|permitted|conditions"
 SHINGLE_WORDS = 5
 MAX_MISSED = 1e-3
 
@@ -65,9 +86,9 @@ def _bands(containment: float) -> int:
     return math.ceil(math.log(MAX_MISSED) / math.log(1 - least))
 
 
-def check_markers(templates: dict[str, str], markers: str, containment: float) -> None:
+def check_markers(templates: dict[str, list[str]], markers: str, containment: float) -> None:
     """Raise an error if a match of some template could do without a marker."""
-    for name, text in templates.items():
+    for name, text in ((name, text) for name, texts in templates.items() for text in texts):
         words = [x for x in re.split(r"[\W_]+", text.lower()) if x]
         grams = {" ".join(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)}
         if not grams or sum(re.search(markers, x) is None for x in grams) >= containment * len(grams):
@@ -80,11 +101,12 @@ def _windows(rows: DataFrame, steps: list[int]) -> DataFrame:
     return rows.select("*", spread.alias("at")).select("key", "shingle", "at.step", "at.window")
 
 
-def license_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, markers: str = MARKERS, containment: float = 0.8) -> DataFrame:
+def license_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, markers: str = MARKERS, containment: float = 0.8) -> DataFrame:
     """doc_id, license and containment (the best share of its shingles found together) of every notice in a document."""
     check_markers(templates, markers, containment)
     spark = docs.sparkSession
-    sizes = _shingled(spark.createDataFrame(list(templates.items()), "license string, text string")).select("license", F.array_distinct("shingles").alias("shingles"))
+    variants = [(f"{name}:{i}", name, text) for name, texts in templates.items() for i, text in enumerate(texts)]
+    sizes = _shingled(spark.createDataFrame(variants, "template string, license string, text string")).select("template", "license", F.array_distinct("shingles").alias("shingles"))
     known = settled(sizes.withColumn("size", F.size("shingles")).withColumn("step", F.greatest(F.lit(1), F.pow(2.0, F.ceil(F.log2("size")) - 1).cast("int"))))
     steps = sorted(row.step for row in known.select("step").distinct().collect())
     minima = [F.min(F.xxhash64("shingle", F.lit(i))) for i in range(_bands(containment))]
@@ -97,10 +119,10 @@ def license_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, mark
     shingled = held.select("key", F.posexplode("shingles").alias("place", "shingle"))
     windows = _windows(shingled, steps)
     signed = windows.groupBy("key", "step", "window").agg(F.array(*minima).alias("minima")).select("key", "step", "window", F.posexplode("minima").alias("band", "value"))
-    parts = known.select("license", "step", "size", F.explode("shingles").alias("shingle"))
-    wanted = parts.groupBy("license", "step").agg(F.array(*minima).alias("minima")).select("license", "step", F.posexplode("minima").alias("band", "value"))
-    met = signed.join(F.broadcast(wanted), ["step", "band", "value"]).select("key", "step", "window", "license").distinct()
-    shared = windows.join(F.broadcast(parts), ["step", "shingle"]).join(met, ["key", "step", "window", "license"])
-    found = shared.groupBy("key", "step", "window", "license", "size").agg((F.count_distinct("shingle") / F.col("size")).alias("containment"))
+    parts = known.select("template", "license", "step", "size", F.explode("shingles").alias("shingle"))
+    wanted = parts.groupBy("template", "step").agg(F.array(*minima).alias("minima")).select("template", "step", F.posexplode("minima").alias("band", "value"))
+    met = signed.join(F.broadcast(wanted), ["step", "band", "value"]).select("key", "step", "window", "template").distinct()
+    shared = windows.join(F.broadcast(parts), ["step", "shingle"]).join(met, ["key", "step", "window", "template"])
+    found = shared.groupBy("key", "step", "window", "template", "license", "size").agg((F.count_distinct("shingle") / F.col("size")).alias("containment"))
     best = found.where(F.col("containment") >= containment).groupBy("key", "license").agg(F.max("containment").alias("containment"))
     return best.join(held.select("key", "doc_id"), "key").select("doc_id", "license", "containment")

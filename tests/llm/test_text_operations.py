@@ -159,6 +159,17 @@ def test_licenses(spark):
     assert [tuple(row) for row in licenses.license_notices(docs).collect()] == [(1, "Apache-2.0", 1.0)]
 
 
+def test_license_variants(spark):
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    notices = {
+        "MIT": "Licensed under the MIT License", "GPL-2.0": "This work is licensed under the GNU General Public License, version 2", "LGPL-2.1": "GNU Lesser General Public License v2.1",
+        "GPL text": header.format("General"), "LGPL text": header.format("Lesser General"), "AGPL text": header.format("Affero General"), "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+    }
+    docs = spark.createDataFrame([(i, f"{prose(i, 40)} {x}. {prose(i + 50, 40)}") for i, x in enumerate(notices.values())], "doc_id long, text string")
+    assert sorted((row.doc_id, row.license) for row in licenses.license_notices(docs).collect()) == list(enumerate(notices))
+
+
 def test_tokens_and_packing(docs, unique):
     import sentencepiece
     from tokenizers import Tokenizer
