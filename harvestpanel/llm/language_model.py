@@ -4,8 +4,8 @@ Training goes in rounds.  Each task trains the same starting model on its own
 documents, and Spark averages the results, weighted by tokens, as the next round's
 start.  Every training document is used in one round.
 
-The most frequent words are learned one by one.  All others fall into classes by
-their form (accents, symbols and the like); the network learns the class, and within
+Frequent words are learned one by one; their number grows with the corpus.  Rare and
+unseen ones fall into classes by their form (accents, symbols and the like); the network learns the class, and within
 it, words have shares by their count in the training documents.  Counts of the most
 frequent words go to all tasks, up to a fixed number; those of other words are joined.
 
@@ -16,6 +16,7 @@ are training documents.  Repeated rows are scored alike.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -35,14 +36,20 @@ _BLOCK_BYTES = 12 << 20
 
 @dataclass(frozen=True)
 class ModelSize:
-    """classes * width words are learned one by one; the counts of shared words go to all tasks."""
+    """per_root times the square root of the corpus's tokens, and at least fewest words, are learned one by one; counts of shared words go to all tasks."""
 
-    classes: int = 16
-    width: int = 32
+    per_root: float = 4.0
+    fewest: int = 512
     hidden: int = 12
     shared: int = 1 << 18
     rounds: int = 2
 
+    def classes_and_width(self, tokens: float, distinct: float) -> tuple[int, int]:
+        """Classes of about as many words as there are classes, which makes the softmax cheapest."""
+        learned = max(1, min(int(distinct), max(self.fewest, math.ceil(self.per_root * math.sqrt(tokens)))))
+        width = math.ceil(math.sqrt(learned))
+        return math.ceil(learned / width), width
+
 
 def _form_values() -> np.ndarray:
     """A word's form is the highest value of its bytes: plain 0, marks 1, accents 2 to 9, symbols 10 and 11."""
@@ -87,13 +94,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
 class Vocabulary:
     """The most frequent words with their counts, and the model's ids."""
 
-    def __init__(self, words: np.ndarray, uses: np.ndarray, size: ModelSize, form_uses: np.ndarray, form_words: np.ndarray):
+    def __init__(self, words: np.ndarray, uses: np.ndarray, classes: int, width: int, form_uses: np.ndarray, form_words: np.ndarray):
         """words are in order of frequency; form_uses and form_words cover all words of the corpus by form."""
-        self.size, learned = size, size.classes * size.width
+        self.classes, self.width, self.learned = classes, width, classes * width
         self.total, self.distinct = int(form_uses.sum()), int(form_words.sum())
         order = np.argsort(words)
         self.words, self.uses = words[order], uses[order]
-        self.ids = np.where(order < learned, order, -1)
+        self.ids = np.where(order < self.learned, order, -1)
         self._form_uses, self._form_words = form_uses, form_words
 
     def set_shares(self, learned_forms: np.ndarray, learned_uses: np.ndarray) -> None:
@@ -104,23 +111,24 @@ class Vocabulary:
     def look_up(self, words: np.ndarray, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The model's id of each token, and its count, or -1 where that isn't shared."""
         if not len(self.words):
-            return self.size.classes * self.size.width + forms, np.full(len(words), -1)
+            return self.learned + forms, np.full(len(words), -1)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         found = self.words[at] == words
         ids = np.where(found, self.ids[at], -1)
-        return np.where(ids >= 0, ids, self.size.classes * self.size.width + forms), np.where(found, self.uses[at], -1)
+        return np.where(ids >= 0, ids, self.learned + forms), np.where(found, self.uses[at], -1)
 
 
 def _vocabulary(counts: DataFrame, size: ModelSize) -> tuple[Vocabulary, np.ndarray]:
     """The shared vocabulary, and how often each of the model's ids occurs."""
-    top = counts.orderBy(F.desc("uses"), "word").limit(size.shared).toPandas().sort_values(["uses", "word"], ascending=[False, True])
     form_uses, form_words = np.zeros(FORMS), np.zeros(FORMS)
     for row in counts.groupBy("form").agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).collect():
         form_uses[row.form], form_words[row.form] = row.uses, row.words
-    words = Vocabulary(top["word"].to_numpy(np.int64), top["uses"].to_numpy(np.int64), size, form_uses, form_words)
-    learned = top.head(size.classes * size.width)
+    classes, width = size.classes_and_width(form_uses.sum(), form_words.sum())
+    top = counts.orderBy(F.desc("uses"), "word").limit(max(size.shared, classes * width)).toPandas().sort_values(["uses", "word"], ascending=[False, True])
+    words = Vocabulary(top["word"].to_numpy(np.int64), top["uses"].to_numpy(np.int64), classes, width, form_uses, form_words)
+    learned = top.head(words.learned)
     words.set_shares(learned["form"].to_numpy(np.int64), learned["uses"].to_numpy(np.int64))
-    id_uses = np.zeros(size.classes * size.width)
+    id_uses = np.zeros(words.learned)
     id_uses[: len(learned)] = learned["uses"]
     return words, np.concatenate([id_uses, words.form_uses])
 
@@ -153,7 +161,6 @@ def _scored(docs: DataFrame, model: RecurrentModel, words: Vocabulary) -> DataFr
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value
-        learned = words.size.classes * words.size.width
         base_total = np.log10(words.total + words.distinct + 1)
         for batch in batches:
             for first, end, block in blocks(batch.column("text"), _BLOCK_BYTES):
@@ -162,7 +169,7 @@ def _scored(docs: DataFrame, model: RecurrentModel, words: Vocabulary) -> DataFr
                 rows = np.repeat(np.arange(block.size), lengths)
                 logs = np.log10(np.maximum(uses, 0) + 1)
                 base = np.bincount(rows, weights=logs, minlength=block.size) - lengths * base_total
-                inner = np.where(ids >= learned, logs - np.log10(words.form_totals)[forms], 0)
+                inner = np.where(ids >= words.learned, logs - np.log10(words.form_totals)[forms], 0)
                 own = model.run(ids, lengths) / np.log(10) + np.bincount(rows, weights=inner, minlength=block.size)
                 rare = uses < 0
                 n_rare = np.bincount(rows[rare], minlength=block.size)
@@ -182,7 +189,7 @@ def document_scores(docs: DataFrame, size: ModelSize = ModelSize()) -> DataFrame
     training = keyed.where("not held_out")
     counts = settled(word_counts(training))
     words, id_uses = _vocabulary(counts, size)
-    model = RecurrentModel(size.classes, size.width, FORMS, id_uses, size.hidden)
+    model = RecurrentModel(words.classes, words.width, FORMS, id_uses, size.hidden)
     for turn in range(size.rounds):
         part = F.pmod(F.xxhash64("doc_id"), F.lit(size.rounds)) == turn
         model.unpack(_trained(training.where(part), model, words))

@@ -230,3 +230,14 @@ def test_training_learns_from_every_word():
     model = RecurrentModel(2, 4, 2, np.arange(10.0))
     before = model.run(ids, lengths)
     assert model.run(ids, lengths, train=True) == pytest.approx(before, rel=1e-5)  # one window, so updates come after it
+
+
+def test_learned_words_grow_with_the_corpus(spark):
+    text = " ".join(f"w{i}" for i in range(2000))
+    learned = []
+    for copies in (10, 40):
+        docs = spark.createDataFrame([(text,)] * copies, "text string")
+        words, uses = language_model._vocabulary(language_model.word_counts(docs), language_model.ModelSize())
+        learned.append(int((words.ids >= 0).sum()))
+        assert len(uses) == words.learned + language_model.FORMS
+    assert 512 < learned[0] < learned[1]
