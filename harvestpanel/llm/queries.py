@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestpanel.llm import credentials, decontamination, language_model, licenses, near_copies, packing, page_text, quality, repeats, token_counts
+from harvestpanel.llm import collocations, credentials, decontamination, language_model, licenses, near_copies, packing, page_text, quality, repeats, token_counts, token_files
 from harvestpanel.llm.storage import settled
 
 
@@ -81,3 +81,14 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a language model trained on six sevenths of them."""
     return language_model.document_scores(_table(spark, tables_dir, "documents"))
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's tokens, read back from the files they were written to."""
+    files = token_files.write_tokens(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return token_files.read_tokens(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most firmly bound phrases of each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
