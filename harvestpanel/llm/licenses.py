@@ -5,7 +5,8 @@ cut into overlapping windows of several lengths, so that a notice always lies in
 window not much longer than itself.  MinHash values of the windows are looked up
 among those of the templates, one value to a band.  The number of bands follows from
 the least similarity that such a window has with its template.  What is looked up
-is then verified: the share of the template's shingles that the window holds.
+is then verified: the share of the template's shingles that the window holds.  All of this
+happens inside the document's row; only the notices found are shuffled.
 
 Texts without any marker word are left out at the start.  That loses nothing: every
 template has a marker in so many shingles that no match can do without.
@@ -95,34 +96,32 @@ def check_markers(templates: dict[str, list[str]], markers: str, containment: fl
             raise ValueError(f"template {name} needs more marker words, or is shorter than {SHINGLE_WORDS} words")
 
 
-def _windows(rows: DataFrame, steps: list[int]) -> DataFrame:
-    """Rows (key, place, shingle) once for each window that holds them; windows have a step and three steps' length."""
-    spread = F.explode(F.array(*(F.struct(F.lit(s).alias("step"), (F.floor(F.col("place") / s) - back).alias("window")) for s in steps for back in range(3))))
-    return rows.select("*", spread.alias("at")).select("key", "shingle", "at.step", "at.window")
-
-
 def license_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, markers: str = MARKERS, containment: float = 0.8) -> DataFrame:
     """doc_id, license and containment (the best share of its shingles found together) of every notice in a document."""
     check_markers(templates, markers, containment)
-    spark = docs.sparkSession
-    variants = [(f"{name}:{i}", name, text) for name, texts in templates.items() for i, text in enumerate(texts)]
-    sizes = _shingled(spark.createDataFrame(variants, "template string, license string, text string")).select("template", "license", F.array_distinct("shingles").alias("shingles"))
-    known = settled(sizes.withColumn("size", F.size("shingles")).withColumn("step", F.greatest(F.lit(1), F.pow(2.0, F.ceil(F.log2("size")) - 1).cast("int"))))
+    variants = [(name, text) for name, texts in templates.items() for text in texts]
+    known = _shingled(docs.sparkSession.createDataFrame(variants, "license string, text string")).select("license", F.array_distinct("shingles").alias("wanted"))
+    known = settled(known.withColumn("size", F.size("wanted")).withColumn("step", F.greatest(F.lit(1), F.pow(2.0, F.ceil(F.log2("size")) - 1).cast("int"))))
     steps = sorted(row.step for row in known.select("step").distinct().collect())
-    minima = [F.min(F.xxhash64("shingle", F.lit(i))) for i in range(_bands(containment))]
-
-    text_key = F.concat_ws(":", "doc_id", F.xxhash64("text"))
-    marked = _shingled(docs.where(F.col("text").rlike(f"(?i){markers}")).select(text_key.alias("key"), "doc_id", "text"))
-    # A window shares a MinHash value with a template only if it holds a shingle of one.
-    sought = [row.shingle for row in known.select(F.explode("shingles").alias("shingle")).distinct().collect()]
-    held = settled(marked.where(F.arrays_overlap("shingles", F.array(*map(F.lit, sought)))).dropDuplicates(["key"]))
-    shingled = held.select("key", F.posexplode("shingles").alias("place", "shingle"))
-    windows = _windows(shingled, steps)
-    signed = windows.groupBy("key", "step", "window").agg(F.array(*minima).alias("minima")).select("key", "step", "window", F.posexplode("minima").alias("band", "value"))
-    parts = known.select("template", "license", "step", "size", F.explode("shingles").alias("shingle"))
-    wanted = parts.groupBy("template", "step").agg(F.array(*minima).alias("minima")).select("template", "step", F.posexplode("minima").alias("band", "value"))
-    met = signed.join(F.broadcast(wanted), ["step", "band", "value"]).select("key", "step", "window", "template").distinct()
-    shared = windows.join(F.broadcast(parts), ["step", "shingle"]).join(met, ["key", "step", "window", "template"])
-    found = shared.groupBy("key", "step", "window", "template", "license", "size").agg((F.count_distinct("shingle") / F.col("size")).alias("containment"))
-    best = found.where(F.col("containment") >= containment).groupBy("key", "license").agg(F.max("containment").alias("containment"))
-    return best.join(held.select("key", "doc_id"), "key").select("doc_id", "license", "containment")
+    sought = [row.shingle for row in known.select(F.explode("wanted").alias("shingle")).distinct().collect()]
+
+    def least(shingles: str, band: int) -> Column:
+        return F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, F.lit(band))))
+
+    def minima(shingles: str) -> Column:
+        return F.posexplode(F.array(*(least(shingles, band) for band in range(_bands(containment)))))
+
+    marked = _shingled(docs.where(F.col("text").rlike(f"(?i){markers}")).select("doc_id", F.xxhash64("text").alias("text_key"), "text"))
+    # A window shares a MinHash value with a template only if it holds a shingle of one, so only such windows are cut out.
+    places = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1), lambda i: F.get("shingles", i).isin(sought))
+    near = F.flatten(F.transform("places", lambda p: F.array(*(F.struct(F.lit(s).alias("step"), (F.floor(p / s) - back).cast("int").alias("window")) for s in steps for back in range(3)))))
+    held = settled(marked.where(F.arrays_overlap("shingles", F.array(*map(F.lit, sought)))))
+    windows = held.withColumn("places", places).select("doc_id", "text_key", "shingles", F.explode(F.array_distinct(near)).alias("at")).select("*", "at.step", (F.col("at.window") * F.col("at.step")).alias("first"))
+    start = F.greatest(F.col("first"), F.lit(0))
+    windows = windows.select("doc_id", "text_key", "step", F.slice("shingles", start + 1, F.col("first") + 3 * F.col("step") - start).alias("own"))
+    signed = windows.select("*", minima("own").alias("band", "value"))
+    signatures = known.select("*", minima("wanted").alias("band", "value"))
+    met = signed.join(F.broadcast(signatures), ["step", "band", "value"])
+    found = met.select("doc_id", "text_key", "license", (F.size(F.array_intersect("own", "wanted")) / F.col("size")).alias("containment"))
+    best = found.where(F.col("containment") >= containment).groupBy("doc_id", "text_key", "license").agg(F.max("containment").alias("containment"))
+    return best.select("doc_id", "license", "containment")

@@ -159,6 +159,33 @@ def test_licenses(spark):
     assert [tuple(row) for row in licenses.license_notices(docs).collect()] == [(1, "Apache-2.0", 1.0)]
 
 
+def test_licenses_equal_plain_containment(spark):
+    """Notices with words changed, in texts made up here, against the shares of shingles in every window."""
+    rng = random.Random(8)
+    texts = []
+    for i in range(100):
+        words = rng.choice([x for v in licenses.TEMPLATES.values() for x in v]).split()
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = "other"
+        texts.append(f"{prose(i, rng.randrange(60))} {' '.join(words)} {prose(i + 100, rng.randrange(60))}")
+
+    def shingles(text: str) -> list[tuple]:
+        words = [x for x in re.split(r"[\W_]+", text.lower()) if x]
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    wanted = {}
+    for i, text in enumerate(texts):
+        own = shingles(text)
+        for name, variants in licenses.TEMPLATES.items():
+            for template in (set(shingles(x)) for x in variants):
+                best = max((len(template & set(own[a : a + len(template)])) for a in range(len(own))), default=0) / len(template)
+                if best >= 0.8:
+                    wanted[i, name] = max(best, wanted.get((i, name), 0))
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(row.doc_id, row.license): row.containment for row in found.collect()} == pytest.approx(wanted)
+    assert len(wanted) > 20
+
+
 def test_license_variants(spark):
     header = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
     notices = {
@@ -232,6 +259,53 @@ def test_training_learns_from_every_word():
     assert model.run(ids, lengths, train=True) == pytest.approx(before, rel=1e-5)  # one window, so updates come after it
 
 
+def test_scores_equal_a_network_run_word_by_word():
+    rng = np.random.default_rng(2)
+    lengths = np.array([1, 40, 3, 170, 25])
+    ids = rng.integers(0, 3 * 4 + 2, lengths.sum())
+    model = RecurrentModel(3, 4, 2, rng.integers(1, 50, 14).astype(float), hidden=5)
+    model.unpack(rng.normal(0, 0.5, len(model.packed())))
+    w, n = model.weights, 5
+
+    def log_share(logits, at):
+        return logits[at] - np.log(np.exp(logits).sum())
+
+    wanted = []
+    for document in np.split(ids, np.cumsum(lengths)[:-1]):
+        state, total, last = np.zeros(n), 0.0, model.start
+        for word in document:
+            given, inner = w["input"][last], state @ w["state"]
+            reset, keep = (1 / (1 + np.exp(-(given + inner)[i * n : i * n + n])) for i in (0, 1))
+            new = np.tanh(given[2 * n :] + reset * inner[2 * n :])
+            state = keep * state + (1 - keep) * new
+            ahead, group = np.append(state, 1), word // 4 if word < 12 else word - 12 + 3
+            total += log_share(ahead @ w["class"], group) + (log_share(ahead @ w["word"][group], word % 4) if word < 12 else 0)
+            last = word
+        wanted.append(total)
+    assert model.run(ids, lengths) == pytest.approx(wanted, rel=1e-4)
+
+
+def test_training_follows_the_slope_of_the_loss():
+    """Each weight's change in a first step has the sign of its measured slope, and unused rows stay."""
+    rng = np.random.default_rng(4)
+    ids, lengths = rng.integers(0, 6, 30), np.array([30])
+    model = RecurrentModel(2, 4, 1, np.ones(9), hidden=3)
+    start = rng.normal(0, 0.5, len(model.packed())).astype(np.float32)
+    model.unpack(start)
+    model.run(ids, lengths, train=True, rate=1e-3)
+    moved, used = model.packed() - start, model.packed_use()
+    assert (moved[~used] == 0).all() and used.any() and not used.all()
+    for at in np.flatnonzero(np.abs(moved) > 5e-4)[::7]:
+        ends = []
+        for step in (0.02, -0.02):
+            changed = start.copy()
+            changed[at] += step
+            model.unpack(changed)
+            ends.append(model.run(ids, lengths)[0])
+        if abs(ends[0] - ends[1]) > 1e-3:
+            assert (ends[0] > ends[1]) == (moved[at] > 0)
+
+
 def test_learned_words_grow_with_the_corpus(spark):
     text = " ".join(f"w{i}" for i in range(2000))
     learned = []
