@@ -16,6 +16,7 @@ import heapq
 import numpy as np
 
 Weights = dict[str, np.ndarray]
+_TILE = 1 << 9
 
 
 def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
@@ -30,11 +31,24 @@ def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
     return [held[lane] for _, lane in sorted(heap, reverse=True) if held[lane]]
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    """Take the exponentials in place, and give their sum by row.  States lie within 1, so the logits of usual weights fit."""
-    np.minimum(logits, 60, out=logits)
-    np.exp(logits, out=logits)
-    return logits @ np.ones(logits.shape[1], np.float32)
+def _softmax(states: np.ndarray, w: np.ndarray, picked: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    """Natural log probability of the picked column in each row; to learn, also the loss's slopes by state and by weight.
+
+    States lie within 1, so the logits of usual weights fit; others are cut.
+    """
+    shares, rows = states @ w, np.arange(len(picked))
+    out = shares[rows, picked]
+    if np.abs(w).sum(axis=0).max() > 80:
+        np.minimum(shares, 80, out=shares)
+    np.exp(shares, out=shares)
+    total = shares @ np.ones(shares.shape[1], np.float32)
+    out -= np.log(total)
+    if not learn:
+        return out, None, None
+    # The slope by logit is each share, less 1 for the picked column; all are divided by the total at the end.
+    shares[rows, picked] -= total
+    total = total[:, None]
+    return out, shares @ w.T / total, (states / total).T @ shares
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -44,6 +58,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
+class Learner:
+    """Adam for weights of which a window uses few: others keep their values and moments."""
+
+    def __init__(self, weights: Weights, used: Weights, rate: float):
+        self.weights, self.used, self.rate, self.windows = weights, used, rate, 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
+
+    def begin(self, tokens: int) -> None:
+        """A window of so many tokens begins."""
+        self.windows += 1
+        self.tokens = max(1, tokens)
+        self.step = np.float32(self.rate * np.sqrt(1 - 0.99**self.windows) / (1 - 0.9**self.windows))
+
+    def update(self, name: str, at: object, slope: np.ndarray) -> None:
+        """Move the weights at some rows against the slope of the window's loss."""
+        slope /= self.tokens
+        first, second = (x[at] for x in self.moments[name])
+        first += np.float32(0.1) * (slope - first)
+        second += np.float32(0.01) * (slope * slope - second)
+        self.moments[name][0][at], self.moments[name][1][at] = first, second
+        self.weights[name][at] -= self.step * first / (np.sqrt(second) + np.float32(1e-7))
+        if name in self.used:
+            self.used[name][at] = True
+
+
 class RecurrentModel:
     """Ids from 0 to classes * width - 1 are words of the learned classes; higher ones are the other classes themselves."""
 
@@ -56,17 +95,27 @@ class RecurrentModel:
         self.weights: Weights = {
             "input": random.normal(0, 0.1, (self.start + 1, 3 * hidden)),
             "state": random.normal(0, hidden**-0.5, (hidden, 3 * hidden)),
-            "class": np.zeros((hidden, classes + others)),
-            "class_bias": np.concatenate([np.log(np.exp(inner).sum(axis=1)), shares[classes * width :]]),
-            "word": np.zeros((classes, hidden, width)),
-            "word_bias": inner - inner.max(axis=1, keepdims=True),
+            "class": np.zeros((hidden + 1, classes + others)),
+            "word": np.zeros((classes, hidden + 1, width)),
         }
-        self.weights["class_bias"] -= self.weights["class_bias"].max()
+        # The last row meets a constant 1 behind each state.
+        own = np.concatenate([np.log(np.exp(inner).sum(axis=1)), shares[classes * width :]])
+        self.weights["class"][-1] = own - own.max()
+        self.weights["word"][:, -1] = inner - inner.max(axis=1, keepdims=True)
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
+        self.forget_use()
+
+    def forget_use(self) -> None:
+        """From now on, note which inputs and classes are trained."""
+        self.used = {"input": np.zeros(self.start + 1, bool), "word": np.zeros(self.classes, bool)}
 
     def packed(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self.weights.values()])
 
+    def packed_use(self) -> np.ndarray:
+        """Which of the packed weights were trained."""
+        return np.concatenate([np.repeat(self.used.get(k, True), x.size // len(self.used.get(k, [0]))) for k, x in self.weights.items()])
+
     def unpack(self, values: np.ndarray) -> None:
         at = 0
         for name, old in self.weights.items():
@@ -74,75 +123,72 @@ class RecurrentModel:
             at += old.size
 
     def _states(self, ids: np.ndarray, state: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each input, and what going back needs."""
+        """States after each input, and what going back needs.  Inside, lanes lie side by side."""
         n, w = self.hidden, self.weights["state"]
         drawn, out, steps = self.weights["input"][ids], np.empty((*ids.shape, n), np.float32), []
         for t in range(len(ids)):
-            state = state * ~starts[t][:, None]
-            gates = state @ w
-            both = _sigmoid(drawn[t, :, : 2 * n] + gates[:, : 2 * n])
-            new = 2 * _sigmoid(2 * (drawn[t, :, 2 * n :] + both[:, :n] * gates[:, 2 * n :])) - 1  # tanh
-            out[t] = new + both[:, n:] * (state - new)
-            steps.append((state, gates[:, 2 * n :], both, new))
-            state = out[t]
+            state, given = state * ~starts[t], drawn[t].T
+            gates = w.T @ state
+            both = _sigmoid(given[: 2 * n] + gates[: 2 * n])
+            new = _sigmoid(2 * (given[2 * n :] + both[:n] * gates[2 * n :]))  # turned into tanh
+            new *= 2
+            new -= 1
+            steps.append((state, gates[2 * n :], both, new))
+            state = new + both[n:] * (state - new)
+            out[t] = state.T
         return out, steps
 
-    def _outputs(self, states: np.ndarray, targets: np.ndarray, grads: Weights | None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log probability of each target; with grads, also the slope of the loss by state."""
+    def _outputs(self, states: np.ndarray, targets: np.ndarray, learner: Learner | None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Natural log probability of each target; with a learner, also the slope of the loss by state."""
         w, inner = self.weights, targets < self.classes * self.width
         group = np.where(inner, targets // self.width, targets - self.classes * self.width + self.classes)
-        at = np.arange(len(targets))
-        shares = states @ w["class"] + w["class_bias"]
-        scores = shares[at, group]
-        total = _exponentials(shares)
-        scores -= np.log(total)
-        slopes = None
-        if grads is not None:
-            shares /= total[:, None]
-            shares[at, group] -= 1
-            grads["class"] += states.T @ shares
-            grads["class_bias"] += shares.sum(axis=0)
-            slopes = shares @ w["class"].T
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(self.classes + 1))
-        for k in range(self.classes):
-            own = order[ends[k] : ends[k + 1]]
-            if not len(own):
-                continue
-            near, word, at = states[own], targets[own] % self.width, np.arange(len(own))
-            shares = near @ w["word"][k] + w["word_bias"][k]
-            picked = shares[at, word]
-            total = _exponentials(shares)
-            scores[own] += picked - np.log(total)
-            if grads is not None:
-                shares /= total[:, None]
-                shares[at, word] -= 1
-                grads["word"][k] += near.T @ shares
-                grads["word_bias"][k] += shares.sum(axis=0)
-                slopes[own] += shares @ w["word"][k].T
-        return scores, slopes
-
-    def _back(self, ids: np.ndarray, steps: list, slopes: np.ndarray, starts: np.ndarray, grads: Weights) -> None:
+        order = np.argsort(group.astype(np.int16 if self.classes < 1 << 14 else np.int64), kind="stable")
+        states = np.concatenate([states[order], np.ones((len(states), 1), np.float32)], axis=1)
+        group, words, learn = group[order], targets[order] % self.width, learner is not None
+        scores, slopes, total = np.empty(len(group)), np.zeros_like(states), np.zeros_like(w["class"])
+        for at in range(0, len(group), _TILE):
+            part = np.s_[at : at + _TILE]
+            scores[part], by_state, by_weight = _softmax(states[part], w["class"], group[part], learn)
+            if learn:
+                slopes[part] = by_state
+                total += by_weight
+        ends = np.searchsorted(group, np.arange(self.classes + 1))
+        met = np.flatnonzero(np.diff(ends))
+        changes = np.empty((len(met), *w["word"].shape[1:]), np.float32) if learn else None
+        for i, k in enumerate(met.tolist()):
+            part = np.s_[ends[k] : ends[k + 1]]
+            found, by_state, by_weight = _softmax(states[part], w["word"][k], words[part], learn)
+            scores[part] += found
+            if learn:
+                slopes[part] += by_state
+                changes[i] = by_weight
+        if learn:
+            learner.update("class", ..., total)
+            learner.update("word", met, changes)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return scores[back], slopes[back, :-1] if learn else None
+
+    def _back(self, ids: np.ndarray, steps: list, slopes: np.ndarray, starts: np.ndarray, learner: Learner) -> None:
         """Backpropagation through the window."""
         n, w = self.hidden, self.weights["state"]
-        drawn, later = np.empty((*ids.shape, 3 * n), np.float32), 0
+        drawn, later, total = np.empty((*ids.shape, 3 * n), np.float32), 0, np.zeros_like(w)
         for t in range(len(ids) - 1, -1, -1):
             before, inner, both, new = steps[t]
-            reset, keep = both[:, :n], both[:, n:]
-            slope = slopes[t] + later
-            new_slope = slope * (1 - keep) * (1 - new**2)
-            gates = drawn[t]
-            gates[:, :n] = new_slope * inner * reset * (1 - reset)
-            gates[:, n : 2 * n] = slope * (before - new) * keep * (1 - keep)
-            gates[:, 2 * n :] = new_slope
-            through = gates.copy()
-            through[:, 2 * n :] *= reset
-            grads["state"] += before.T @ through
-            later = (slope * keep + through @ w.T) * ~starts[t][:, None]
+            reset, keep = both[:n], both[n:]
+            slope, gates = slopes[t].T + later, np.empty((3 * n, ids.shape[1]), np.float32)
+            gates[2 * n :] = slope * (1 - keep) * (1 - new * new)
+            gates[:n] = gates[2 * n :] * inner * reset * (1 - reset)
+            gates[n : 2 * n] = slope * (before - new) * keep * (1 - keep)
+            drawn[t] = gates.T
+            gates[2 * n :] *= reset
+            total += before @ gates.T
+            later = (slope * keep + w @ gates) * ~starts[t]
         flat, rows = ids.ravel(), drawn.reshape(-1, 3 * n)
         order = np.argsort(flat, kind="stable")
         first = np.flatnonzero(np.append(True, np.diff(flat[order]) > 0))
-        grads["input"][flat[order][first]] += np.add.reduceat(rows[order], first, axis=0)
+        learner.update("state", ..., total)
+        learner.update("input", flat[order][first], np.add.reduceat(rows[order], first, axis=0))
 
     def run(self, ids: np.ndarray, lengths: np.ndarray, train: bool = False, most_lanes: int = 512, rate: float = 0.01) -> np.ndarray:
         """Natural log probability of each document; ids holds all documents, each at least one id long.
@@ -150,7 +196,7 @@ class RecurrentModel:
         With train, weights are updated after each window, by Adam, from the loss at all of its words.
         """
         places, scores = np.cumsum(lengths) - lengths, np.zeros(len(lengths))
-        moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()} if train else {}
+        learner = Learner(self.weights, self.used, rate) if train else None
         dealt = lanes(lengths, most_lanes)
         ends = np.array([sum(int(lengths[r]) for r in rows) for rows in dealt])
         targets = np.zeros((len(dealt), int(ends.max())), np.int32)
@@ -163,30 +209,21 @@ class RecurrentModel:
                 owner[lane, at:end], starts[lane, at] = row, True
                 at = end
         inputs = np.where(starts, self.start, np.pad(targets, ((0, 0), (1, 0)))[:, :-1])
-        state, updates = np.zeros((len(dealt), self.hidden), np.float32), 0
-        for at in range(0, targets.shape[1], self.window):
+        state = np.zeros((self.hidden, len(dealt)), np.float32)
+        window = self.window if train else 4 * self.window  # scores don't depend on it
+        for at in range(0, targets.shape[1], window):
             live = int(np.searchsorted(-ends, -at))  # lanes are sorted by length
-            part = np.s_[:live, at : at + self.window]
+            part = np.s_[:live, at : at + window]
             x, y, fresh = inputs[part].T, targets[part].T, starts[part].T
             real = np.arange(at, at + len(x))[:, None] < ends[:live]
-            out, steps = self._states(x, state[:live], fresh)
-            state = out[-1]
-            grads = {k: np.zeros_like(v) for k, v in self.weights.items()} if train else None
-            found, slopes = self._outputs(out[real], y[real], grads)
+            out, steps = self._states(x, state[:, :live], fresh)
+            state = out[-1].T
+            if learner:
+                learner.begin(int(real.sum()))
+            found, slopes = self._outputs(out[real], y[real], learner)
             scores += np.bincount(owner[part].T[real], weights=found, minlength=len(lengths))
-            if train:
+            if learner:
                 full = np.zeros_like(out)
                 full[real] = slopes
-                self._back(x, steps, full, fresh, grads)
-                updates += 1
-                self._update(grads, moments, updates, rate, max(1, len(found)))
+                self._back(x, steps, full, fresh, learner)
         return scores
-
-    def _update(self, grads: Weights, moments: dict, updates: int, rate: float, tokens: int) -> None:
-        step = rate * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
-        for name, slope in grads.items():
-            slope /= tokens
-            first, second = moments[name]
-            first += 0.1 * (slope - first)
-            second += 0.01 * (slope**2 - second)
-            self.weights[name] -= (step * first / (np.sqrt(second) + 1e-7)).astype(np.float32)

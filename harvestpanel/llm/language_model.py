@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +33,28 @@ from harvestpanel.llm.text_blocks import Block, blocks
 END = -1  # stands for the end token among word hashes
 FORMS = 12
 _BLOCK_BYTES = 12 << 20
+_SCORE_BYTES = 4 << 20
+_SLICE = 1 << 14  # weights that travel together
+_TEAMS = 256
 
 
 @dataclass(frozen=True)
 class ModelSize:
-    """per_root times the square root of the corpus's tokens, and at least fewest words, are learned one by one; counts of shared words go to all tasks."""
+    """per_root times the square root of the corpus's tokens are learned one by one, from fewest to most words; counts of shared words go to all tasks.
+
+    With most, tasks share a model of some 200 MB.
+    """
 
     per_root: float = 4.0
     fewest: int = 512
+    most: int = 1 << 20
     hidden: int = 12
     shared: int = 1 << 18
     rounds: int = 2
 
     def classes_and_width(self, tokens: float, distinct: float) -> tuple[int, int]:
         """Classes of about as many words as there are classes, which makes the softmax cheapest."""
-        learned = max(1, min(int(distinct), max(self.fewest, math.ceil(self.per_root * math.sqrt(tokens)))))
+        learned = max(1, min(int(distinct), self.most, max(self.fewest, math.ceil(self.per_root * math.sqrt(tokens)))))
         width = math.ceil(math.sqrt(learned))
         return math.ceil(learned / width), width
 
@@ -124,35 +132,61 @@ def _vocabulary(counts: DataFrame, size: ModelSize) -> tuple[Vocabulary, np.ndar
     for row in counts.groupBy("form").agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).collect():
         form_uses[row.form], form_words[row.form] = row.uses, row.words
     classes, width = size.classes_and_width(form_uses.sum(), form_words.sum())
-    top = counts.orderBy(F.desc("uses"), "word").limit(max(size.shared, classes * width)).toPandas().sort_values(["uses", "word"], ascending=[False, True])
-    words = Vocabulary(top["word"].to_numpy(np.int64), top["uses"].to_numpy(np.int64), classes, width, form_uses, form_words)
-    learned = top.head(words.learned)
-    words.set_shares(learned["form"].to_numpy(np.int64), learned["uses"].to_numpy(np.int64))
+    top = counts.orderBy(F.desc("uses"), "word").limit(max(size.shared, classes * width)).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+    found, forms, uses = (top[x].to_numpy() for x in ("word", "form", "uses"))
+    words = Vocabulary(found, uses, classes, width, form_uses, form_words)
+    words.set_shares(forms[: words.learned], uses[: words.learned])
     id_uses = np.zeros(words.learned)
-    id_uses[: len(learned)] = learned["uses"]
+    id_uses[: len(uses)] = uses[: words.learned]
     return words, np.concatenate([id_uses, words.form_uses])
 
 
-def _trained(docs: DataFrame, model: RecurrentModel, words: Vocabulary) -> np.ndarray:
-    """Average weights of models that each task trains on its documents."""
+def _average(parts: pa.Table) -> pa.Table:
+    """One slice of the weights, averaged over the parts that trained each of them."""
+    total, weight = np.zeros(_SLICE), np.zeros(_SLICE)
+    for used, values, tokens in zip(*(parts[x].to_pylist() for x in ("used", "values", "tokens"))):
+        own = np.unpackbits(np.frombuffer(used, np.uint8)).astype(bool)
+        total[own] += np.frombuffer(values, "<f4") * np.frombuffer(tokens, "<f4")
+        weight[own] += np.frombuffer(tokens, "<f4")
+    own = weight > 0
+    columns = [np.packbits(own), (total[own] / weight[own]).astype("<f4"), weight[own].astype("<f4")]
+    return pa.table({"slice": parts["slice"][:1], "team": parts["team"][:1]} | {k: pa.array([x.tobytes()], pa.binary()) for k, x in zip(("used", "values", "tokens"), columns)})
+
+
+def _train(docs: DataFrame, model: RecurrentModel, words: Vocabulary) -> None:
+    """Train the model: each task on its documents, from the same start.
+
+    Weights travel in slices, and only those that a task trained.  Tasks are averaged in teams, and then the teams.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((model, words))
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value
         first, tokens = model.packed(), 0
+        model.forget_use()
         for batch in batches:
             for _, _, block in blocks(batch.column("text"), _BLOCK_BYTES):
                 found, forms, lengths = _tokens(block)
                 model.run(words.look_up(found, forms)[0], lengths, train=True)
                 tokens += len(found)
-        if tokens:
-            values = model.packed().astype(float)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * tokens), pa.array(np.full(len(values), tokens))], ["place", "value", "tokens"])
+        values, used = model.packed().astype("<f4"), model.packed_use()
         model.unpack(first)  # the worker may hold this object for its next task
-
-    averaged = docs.select("text").mapInArrow(train, "place long, value double, tokens long").groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value"))
-    values = averaged.toPandas().sort_values("place")["value"].to_numpy()
-    return values if len(values) else model.packed()
+        for at in range(0, len(values) if tokens else 0, _SLICE):
+            own = np.pad(used[at : at + _SLICE], (0, max(0, at + _SLICE - len(used))))
+            if own.any():
+                kept = values[at : at + _SLICE][own[: len(values) - at]]
+                parts = [np.packbits(own), kept, np.full(len(kept), tokens, "<f4")]
+                place = [pa.array([x], pa.int64()) for x in (at // _SLICE, TaskContext.get().partitionId() % _TEAMS)]
+                yield pa.RecordBatch.from_arrays([*place, *(pa.array([x.tobytes()], pa.binary()) for x in parts)], ["slice", "team", "used", "values", "tokens"])
+
+    schema = "slice long, team long, used binary, values binary, tokens binary"
+    teams = docs.select("text").mapInArrow(train, schema).groupBy("slice", "team").applyInArrow(_average, schema)
+    weights = model.packed()
+    for row in teams.groupBy("slice").applyInArrow(_average, schema).toArrow().to_pylist():
+        own = np.flatnonzero(np.unpackbits(np.frombuffer(row["used"], np.uint8)))
+        weights[row["slice"] * _SLICE + own] = np.frombuffer(row["values"], "<f4")
+    model.unpack(weights)
+    shared.unpersist()
 
 
 def _scored(docs: DataFrame, model: RecurrentModel, words: Vocabulary) -> DataFrame:
@@ -163,7 +197,7 @@ def _scored(docs: DataFrame, model: RecurrentModel, words: Vocabulary) -> DataFr
         model, words = shared.value
         base_total = np.log10(words.total + words.distinct + 1)
         for batch in batches:
-            for first, end, block in blocks(batch.column("text"), _BLOCK_BYTES):
+            for first, end, block in blocks(batch.column("text"), _SCORE_BYTES):
                 found, forms, lengths = _tokens(block)
                 ids, uses = words.look_up(found, forms)
                 rows = np.repeat(np.arange(block.size), lengths)
@@ -192,7 +226,7 @@ def document_scores(docs: DataFrame, size: ModelSize = ModelSize()) -> DataFrame
     model = RecurrentModel(words.classes, words.width, FORMS, id_uses, size.hidden)
     for turn in range(size.rounds):
         part = F.pmod(F.xxhash64("doc_id"), F.lit(size.rounds)) == turn
-        model.unpack(_trained(training.where(part), model, words))
+        _train(training.where(part), model, words)
     scored = settled(_scored(keyed, model, words)).withColumn("row", F.monotonically_increasing_id())
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "uses"), "word")
     added = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("uses") + 1)).alias("logs"))
