@@ -188,6 +188,8 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
             )
         ).alias("pair")
     ).select("pair.*")
+    # A row without values for each target, so that an empty table has both targets too.
+    pairs = pairs.unionByName(scored.sparkSession.createDataFrame([(t, None, None) for t in spec.TARGET_NAMES.values()], "target string, a double, p double"))
     complete = F.col("a").isNotNull() & F.col("p").isNotNull()
     return metrics_of(pairs.select("target", *[F.when(complete, F.col(c)).alias(c) for c in ("a", "p")]), "target", "a", "p")
 

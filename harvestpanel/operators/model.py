@@ -255,8 +255,11 @@ def feature_importance(bundle: Bundle | None, spark: SparkSession) -> DataFrame:
 # ---------------------------------------------------------------- persistence
 
 
-def save_bundle(bundle: Bundle | None, path: str) -> str:
-    """Write the bundle as a new version under ``path``; returns the version folder."""
+def save_bundle(bundle: Bundle | None, path: str, made_from: str = "") -> str:
+    """Write the bundle as a new version under ``path``; returns the version folder.
+
+    ``made_from`` may name the panel it was trained on, to tell later whether it is out of date.
+    """
     if bundle is None:
         raise ValueError("nothing is trained: there is no bundle to save")
     spark = bundle.codes.sparkSession
@@ -275,6 +278,7 @@ def save_bundle(bundle: Bundle | None, path: str) -> str:
             "train_rows": bundle.train_rows,
             "test_rows": bundle.test_rows,
             "config": bundle.config.__dict__,
+            "made_from": made_from,
         }
     )
     snapshots.commit(spark, path, version, created, details)

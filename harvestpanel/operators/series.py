@@ -70,6 +70,9 @@ def series_moments(points: DataFrame) -> DataFrame:
         F.sum(y * y).alias("s_yy"),
         F.sum(p).alias("s_p"),
         F.sum(p * p).alias("s_pp"),
+        # Sums of fractions are rounded, so whether a figure varies is judged by its range.
+        (F.min(y) < F.max(y)).alias("y_varies"),
+        (F.min(p) < F.max(p)).alias("p_varies"),
     ]
     for name, c in INPUT_SLOPES.items():
         aggs.append(F.sum(F.col(c)).alias(f"s_{name}"))
@@ -81,17 +84,18 @@ def _centered(moments: DataFrame) -> DataFrame:
     """n^2 times the population (co)variances, from the power sums."""
     n = F.col("n").cast("double")
 
-    def c(a: str, b: str, ab: str) -> Column:
-        return n * F.col(ab) - F.col(a) * F.col(b)
+    def c(a: str, b: str, ab: str, varies: str | None = None) -> Column:
+        value = n * F.col(ab) - F.col(a) * F.col(b)
+        return F.when(F.col(varies), value).otherwise(F.lit(0.0)) if varies else value
 
     cols = {
         "ctt": c("s_t", "s_t", "s_tt"),
         "ctv": c("s_t", "s_tt", "s_ttt"),
         "cvv": c("s_tt", "s_tt", "s_tttt"),
-        "cty": c("s_t", "s_y", "s_ty"),
-        "cvy": c("s_tt", "s_y", "s_tty"),
-        "cyy": c("s_y", "s_y", "s_yy"),
-        "cpp": c("s_p", "s_p", "s_pp"),
+        "cty": c("s_t", "s_y", "s_ty", "y_varies"),
+        "cvy": c("s_tt", "s_y", "s_tty", "y_varies"),
+        "cyy": c("s_y", "s_y", "s_yy", "y_varies"),
+        "cpp": c("s_p", "s_p", "s_pp", "p_varies"),
         **{f"ct_{name}": c("s_t", f"s_{name}", f"s_t_{name}") for name in INPUT_SLOPES},
     }
     return moments.withColumns(cols)

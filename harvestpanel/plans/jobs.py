@@ -10,15 +10,18 @@ folder so that different inputs never share outputs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestpanel import spec
-from harvestpanel.operators import anomaly, forecast, model, scenarios, series, stats
+from harvestpanel.operators import anomaly, backtest, forecast, model, scenarios, series, stats
 from harvestpanel.operators import features as feat
+from harvestpanel.plans import releases as plans_releases
 from harvestpanel.plans import scoring as plans_scoring
 from harvestpanel.session import tag_for, work_path
-from harvestpanel.sources import panel_store, season_files
+from harvestpanel.sources import file_checks, names, panel_store, releases, season_files
 from harvestpanel.streaming import jobs as streams
 from harvestpanel.sources.tables import (
     FORECAST_REQUESTS,
@@ -402,6 +405,22 @@ def forecast_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_components(batch_forecast(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, cut: int = backtest.CUT) -> DataFrame:
+    """Errors and band coverage, per year ahead, of forecasts replayed from the year ``cut``."""
+    return backtest.forecast_backtest(panel(spark, tables_dir), cut)
+
+
+def calibrated_forecast(spark: SparkSession, tables_dir: str, cut: int = backtest.CUT) -> DataFrame:
+    """Forecast of every request with bands that would have held 95% of the yields in a replay from ``cut``."""
+    factors = backtest.band_factors(backtest.replay(panel(spark, tables_dir), cut))
+    return backtest.calibrated_forecast(forecast_from_history(spark, tables_dir), factors)
+
+
+def national_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National production per season for the next five years, added up from district forecasts."""
+    return backtest.national_outlook(panel(spark, tables_dir), trained_bundle(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ ingest
 
 
@@ -452,6 +471,54 @@ def load_or_build_features(spark: SparkSession, tables_dir: str, refresh: bool =
     )
 
 
+def ingest_season_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the season CSV files in a folder into a published panel that names each row's file, with rejects and a per-file report."""
+    base = work_path(spark, "folder_ingest", tag_for(folder))
+    landing = season_files.landing_from_folder(spark, folder)
+    return panel_store.ingest(landing, f"{base}/panel", f"{base}/rejected_files", f"{base}/file_report", (*spec.INGEST_COLUMNS, "file_name"))
+
+
+def repair_district_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved panel's district lines with misspelt and starred names rejoined."""
+    return names.repair_district_names(panel(spark, tables_dir))
+
+
+def season_panel_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, non-numeric and derived figures per season file and district."""
+    return file_checks.cell_issues(_landing(spark, tables_dir))
+
+
+def reconcile_file_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season file's printed totals beside the sums of its district lines."""
+    return file_checks.total_line_gaps(_landing(spark, tables_dir))
+
+
+def current_season_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published panel with one row per district, season and year, from the file that landed last."""
+    path = work_path(spark, "current_panel", tag_for(tables_dir))
+    return panel_store.save_panel(releases.current_panel(_landing(spark, tables_dir)), path)
+
+
+def panel_release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures that differ between the saved panel and what the season files hold now."""
+    return releases.panel_changes(panel(spark, tables_dir), releases.current_panel(_landing(spark, tables_dir)))
+
+
+def contradictory_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District lines whose own figures contradict each other."""
+    return releases.contradictory_figures(releases.current_panel(_landing(spark, tables_dir)))
+
+
+def production_change_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each year's change in national production came from area and how much from yield."""
+    return releases.production_change_causes(releases.current_panel(_landing(spark, tables_dir)))
+
+
+def refresh_release(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Saved panel, models and outlook under ``path`` brought up to date; by default a new folder."""
+    return plans_releases.refresh_release(_landing(spark, tables_dir), path or work_path(spark, "releases", uuid.uuid4().hex))
+
+
 def setup_train_and_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, publish, train, save and run the fixed-rate check for every district."""
     base = work_path(spark, "setup", tag_for(tables_dir))

@@ -36,11 +36,27 @@ def panel_schema_ok(df: DataFrame) -> bool:
     return all(types.get(c) == PANEL_TYPES[c] for c in spec.PANEL_COLUMNS)
 
 
+def stored_state(spark: SparkSession, path: str) -> str:
+    """Names the files at ``path`` by their times and sizes, without reading them."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()
+    except AnalysisException:
+        return "absent"
+    return f"files {found[0]}:{found[1]}"
+
+
 def read_panel(spark: SparkSession, path: str, rebuilt_path: str | None = None) -> DataFrame:
-    """The saved panel: the newest version published at ``rebuilt_path`` or ``path``, else plain Parquet at ``path``."""
-    for base in (rebuilt_path, path):
-        if base is not None and snapshots.latest(spark, base) is not None:
-            return snapshots.read_published(spark, base)
+    """The saved panel: the newest version published at ``rebuilt_path`` or ``path``, else plain Parquet at ``path``.
+
+    A rebuilt panel stands in for what lay at ``path`` when it was built.  Once
+    something else lies there, that counts again.
+    """
+    rebuilt = snapshots.latest(spark, rebuilt_path) if rebuilt_path is not None else None
+    if rebuilt is not None and rebuilt["details"] in ("", stored_state(spark, path)):
+        return snapshots.read_published(spark, rebuilt_path)
+    if snapshots.latest(spark, path) is not None:
+        return snapshots.read_published(spark, path)
     return spark.read.parquet(path)
 
 
@@ -61,25 +77,25 @@ def try_read_panel(spark: SparkSession, path: str, rebuilt_path: str | None = No
     return panel if panel_schema_ok(panel) else None
 
 
-def save_panel(panel: DataFrame, path: str) -> DataFrame:
+def save_panel(panel: DataFrame, path: str, details: str = "") -> DataFrame:
     """Publish the panel, sorted chronologically, as the new current version at ``path``.
 
     Readers keep seeing the previous version until the new one is complete.
-    Earlier versions are kept for rollback.
+    Earlier versions are kept for rollback.  ``details`` go to the version's manifest.
     """
     spark = panel.sparkSession
-    snapshots.publish_table(season_files.chronological(panel), path)
+    snapshots.publish_table(season_files.chronological(panel), path, details)
     return read_panel(spark, path)
 
 
 def ingest(
-    landing: DataFrame, panel_path: str, rejects_path: str, report_path: str, columns: tuple[str, ...] | None = None
+    landing: DataFrame, panel_path: str, rejects_path: str, report_path: str, columns: tuple[str, ...] | None = None, details: str = ""
 ) -> DataFrame:
     """Ingest a landing table: publish the panel, the rejected files and the per-file report.
 
     The files are parsed once and the parse is kept for the three outputs.
     Fails when no file is accepted.  Returns the published panel, with all
-    columns or those given.
+    columns or those given; ``file_name`` may be one of them.
     """
     parsed = season_files.parsed_files(landing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -88,8 +104,8 @@ def ingest(
             raise ValueError("no season file could be loaded")
         snapshots.publish_table(parsed.filter(F.col("reason").isNotNull()).select("file_name", "reason"), rejects_path)
         snapshots.publish_table(accepted.select("file_name", spec.SEASON, spec.YEAR, "rows_kept"), report_path)
-        rows = season_files.lines_to_rows(parsed)
-        panel = save_panel(rows.select(*columns) if columns else rows, panel_path)
+        rows = season_files.lines_to_rows(parsed, ("file_name",)).select(*(columns or spec.INGEST_COLUMNS))
+        panel = save_panel(rows, panel_path, details)
     finally:
         parsed.unpersist()
     return panel
@@ -115,7 +131,8 @@ def load_or_build_features(
         if current is not None:
             return build_feature_table(current)
     target = (rebuilt_path or panel_path).rstrip("/")
-    rebuilt = ingest(landing, target, f"{target}_rejected_files", f"{target}_file_report", spec.PANEL_COLUMNS)
+    replaced = stored_state(spark, panel_path) if rebuilt_path else ""
+    rebuilt = ingest(landing, target, f"{target}_rejected_files", f"{target}_file_report", spec.PANEL_COLUMNS, replaced)
     return build_feature_table(rebuilt)
 
 

@@ -29,25 +29,25 @@ UNREADABLE = "unreadable"
 NO_PERIOD = "no_period"
 NO_DISTRICT = "no_district"
 
+#: Total columns that are summed from three others in files that lack them.
+SUMMED = {spec.TOTAL_SOWN: spec.SOWN, spec.TOTAL_HARVESTED: spec.HARVESTED}
+
 LANDING_SCHEMA = "file_name string, modified_at timestamp, size_bytes bigint, content binary"
 
 
 def landing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A landing table from the files directly in ``folder``.
-
-    Paths arrive URL-encoded; they are decoded with a literal ``+`` protected,
-    so that the name matches what the sender wrote.
-    """
+    """A landing table from the files directly in ``folder``, under their names on disk."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
     return with_landing_columns(files)
 
 
 def with_landing_columns(files: DataFrame) -> DataFrame:
-    """Map ``binaryFile`` columns (path, modificationTime, length, content) to a landing table."""
-    encoded = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
-    name = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+    """Map ``binaryFile`` columns (path, modificationTime, length, content) to a landing table.
+
+    ``path`` holds names as they are on disk, unlike the file metadata columns, which encode them.
+    """
     return files.select(
-        name.alias("file_name"),
+        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.col("content"),
@@ -108,6 +108,7 @@ def parsed_files(landing: DataFrame) -> DataFrame:
     lines = F.when(F.element_at(raw, -1) == "", F.slice(raw, 1, F.size(raw) - 1)).otherwise(raw)
     files = csv_files(landing).select(
         "file_name",
+        "modified_at",
         season.alias(spec.SEASON),
         year.alias(spec.YEAR),
         F.octet_length(F.col("content")).alias("_bytes"),
@@ -162,8 +163,13 @@ def panel_rows(landing: DataFrame) -> DataFrame:
     return lines_to_rows(parsed_files(landing))
 
 
-def lines_to_rows(files: DataFrame) -> DataFrame:
-    """Panel rows from the output of :func:`parsed_files`.
+def raw_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The data lines of all loaded files, from the output of :func:`parsed_files`.
+
+    One row per line: the file's ``carry`` columns and period, the line's number
+    from 0, its cells as text in ``_raw_<column>`` (NULL when the file lacks the
+    column or the line is too short), whether the file has each column in
+    ``_has_<column>``, and ``_kept``, whether the ingest keeps the line.
 
     Rejected files contribute no lines through the generator itself rather
     than through a filter, which would be pushed into the scan and repeat the
@@ -172,48 +178,40 @@ def lines_to_rows(files: DataFrame) -> DataFrame:
     """
     wanted = (spec.KEY, *spec.MEASURES, spec.REMARKS)
     indexes = [F.array_position(F.col("_header"), c).alias(f"_i_{c}") for c in wanted]
-    has_total = [
-        F.array_contains(F.col("_header"), spec.TOTAL_SOWN).alias("_has_sown_total"),
-        F.array_contains(F.col("_header"), spec.TOTAL_HARVESTED).alias("_has_harvested_total"),
-    ]
     accepted_lines = F.when(F.col("reason").isNull(), F.col("_data"))
-    lines = files.select(
-        spec.SEASON, spec.YEAR, *indexes, *has_total, F.explode(accepted_lines).alias("_line")
-    )
+    lines = files.select(*carry, spec.SEASON, spec.YEAR, *indexes, F.posexplode(accepted_lines).alias("line", "_line"))
     cells = lines.select(
-        spec.SEASON,
-        spec.YEAR,
-        "_has_sown_total",
-        "_has_harvested_total",
-        F.split(F.col("_line"), ",", -1).alias("_cells"),
-        *[F.col(f"_i_{c}") for c in wanted],
+        *carry, spec.SEASON, spec.YEAR, "line", F.split(F.col("_line"), ",", -1).alias("_cells"), *[F.col(f"_i_{c}") for c in wanted]
     )
     raw = cells.select(
+        *carry,
         spec.SEASON,
         spec.YEAR,
-        "_has_sown_total",
-        "_has_harvested_total",
+        "line",
         *[_cell(F.col("_cells"), F.col(f"_i_{c}")).alias(f"_raw_{c}") for c in wanted],
-    ).filter(_keeps_line(F.col(f"_raw_{spec.KEY}")))
-    parsed = raw.select(
+        *[(F.col(f"_i_{c}") > 0).alias(f"_has_{c}") for c in spec.MEASURES],
+    )
+    return raw.withColumn("_kept", F.coalesce(_keeps_line(F.col(f"_raw_{spec.KEY}")), F.lit(False)))
+
+
+def line_values(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Panel rows from raw lines, behind their ``carry`` columns."""
+    parsed = lines.select(
+        *carry,
         F.upper(strip_text(F.col(f"_raw_{spec.KEY}"))).alias(spec.KEY),
         *[parse_number(F.col(f"_raw_{c}")).alias(c) for c in (*spec.MEASURES, spec.REMARKS)],
         spec.SEASON,
         spec.YEAR,
-        "_has_sown_total",
-        "_has_harvested_total",
+        *[f"_has_{c}" for c in SUMMED],
     )
-    sown_sum = F.col(spec.SOWN[0]) + F.col(spec.SOWN[1]) + F.col(spec.SOWN[2])
-    harvested_sum = F.col(spec.HARVESTED[0]) + F.col(spec.HARVESTED[1]) + F.col(spec.HARVESTED[2])
     totals = parsed.withColumns(
         {
-            spec.TOTAL_SOWN: F.when(F.col("_has_sown_total"), F.col(spec.TOTAL_SOWN)).otherwise(sown_sum),
-            spec.TOTAL_HARVESTED: F.when(F.col("_has_harvested_total"), F.col(spec.TOTAL_HARVESTED)).otherwise(
-                harvested_sum
-            ),
+            total: F.when(F.col(f"_has_{total}"), F.col(total)).otherwise(F.col(parts[0]) + F.col(parts[1]) + F.col(parts[2]))
+            for total, parts in SUMMED.items()
         }
     )
     return totals.select(
+        *carry,
         spec.KEY,
         *spec.MEASURES,
         spec.REMARKS,
@@ -223,6 +221,11 @@ def lines_to_rows(files: DataFrame) -> DataFrame:
     )
 
 
+def lines_to_rows(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Panel rows from the output of :func:`parsed_files`, behind their ``carry`` columns (``line`` among them, if wanted)."""
+    return line_values(raw_lines(files, tuple(c for c in carry if c != "line")).filter("_kept"), carry)
+
+
 def chronological(panel: DataFrame) -> DataFrame:
     """Panel rows ordered by year, Yala before Maha, then district."""
     rank = F.when(F.col(spec.SEASON) == spec.YALA, 0).when(F.col(spec.SEASON) == spec.MAHA, 1).otherwise(2)
