@@ -32,7 +32,7 @@ CLEAR = [
 #: Weak parts in the same form: names of accounts, random-looking strings of mixed characters, and addresses.
 WEAK = [
     ("identifier", r"""(?i)\b(access_?key(?:_?id)?|client_?id|user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9._@+-]+)""", 2, 3),
-    ("key", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])(?=[A-Z0-9+/_-]{0,64}[a-z])[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),
+    ("key", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),
     ("endpoint", r"""(?i)\b(?:https?|s3|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>|]+""", 0, 10),
 ]
 

@@ -90,10 +90,10 @@ def best_fit(counts: np.ndarray, capacity: int) -> np.ndarray:
 def place(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """The pieces with sequence_id and offset; pieces (doc_id, piece, length, any others) is read more than once."""
     slices = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_SLICES))
-    sliced = pieces.withColumn("slice", slices)
-    sizes = sliced.groupBy("length", "slice").agg(F.count("*").alias("pieces"))
-    before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("length", "slice", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("base"))
+    sliced = pieces.withColumn("_slice", slices)
+    sizes = sliced.groupBy("length", "_slice").agg(F.count("*").alias("pieces"))
+    before = Window.partitionBy("length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("length", "_slice", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("_base"))
     counts = np.zeros(capacity + 1, np.int64)
     for row in sizes.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect():
         counts[row.length] = row.pieces
@@ -102,13 +102,13 @@ def place(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, rank = (batch.column(x).to_numpy() for x in ("length", "rank"))
+            length, rank = (batch.column(x).to_numpy() for x in ("length", "_rank"))
             at = np.searchsorted(keys, (length << 48) + rank, side="right") - 1
             placed = {"sequence_id": pa.array(plan[at, 2] + rank - plan[at, 1]), "offset": pa.array(plan[at, 3])}
             yield pa.RecordBatch.from_arrays([placed[x] if x in placed else batch.column(x) for x in columns], columns)
 
-    inside = F.row_number().over(Window.partitionBy("length", "slice").orderBy("doc_id", "piece"))
-    ranked = sliced.withColumn("inside", inside).join(bases, ["length", "slice"]).withColumn("rank", F.col("base") + F.col("inside") - 1)
+    inside = F.row_number().over(Window.partitionBy("length", "_slice").orderBy("doc_id", "piece"))
+    ranked = sliced.withColumn("_inside", inside).join(bases, ["length", "_slice"]).withColumn("_rank", F.col("_base") + F.col("_inside") - 1)
     columns = [*pieces.columns, "sequence_id", "offset"]
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return ranked.select(*pieces.columns, "rank").mapInArrow(settle, schema)
+    return ranked.select(*pieces.columns, "_rank").mapInArrow(settle, schema)

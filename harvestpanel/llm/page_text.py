@@ -146,14 +146,18 @@ def read_page(html: str) -> Page:
 
 
 def _content(blocks: list[str], in_main: list[bool], subtrees: list[tuple[str, int, int, bool]]) -> Page:
-    """Keep the article, if any, and the subtrees that may be templates."""
+    """Keep the article, if any, and the subtrees that may be templates.
+
+    A heading inside an article belongs to the text behind it, however many articles share it.
+    It can only go with a subtree that holds both.
+    """
     article = any(in_main)
     place = [0]
     for own in in_main:
         place.append(place[-1] + (own or not article))
     page = Page([x for x, own in zip(blocks, in_main, strict=True) if own or not article])
     for tag, first, end, inner in subtrees:
-        if inner or not article:
+        if not article or inner and not re.fullmatch("h[1-6]", tag):
             page.subtrees.append((_hash(tag, blocks[first:end]), place[first], place[end]))
     return page
 

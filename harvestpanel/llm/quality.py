@@ -153,13 +153,13 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 def _repeated_lines(block: Block) -> np.ndarray:
     """Lines with a word that equal an earlier line of the same document."""
-    ends = np.union1d(np.flatnonzero(block.data == 0x0A), block.offsets[1:])
-    starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-    starts = starts + ((starts < len(block.data)) & (block.data[np.minimum(starts, len(block.data) - 1)] == 0x0A) & ~np.isin(starts, block.offsets)) if len(block.data) else starts
-    ends = np.maximum(ends, starts)
-    words = np.searchsorted(block.word_spans[0], ends) > np.searchsorted(block.word_spans[0], starts)
-    starts, ends = starts[words], ends[words]
+    breaks = np.flatnonzero(block.data == 0x0A)
+    starts = np.union1d(block.offsets[:-1], breaks + 1)
+    starts = starts[starts < len(block.data)]
     docs = np.searchsorted(block.offsets, starts, side="right") - 1
+    ends = np.minimum(np.append(breaks, len(block.data))[np.searchsorted(breaks, starts)], block.offsets[docs + 1])
+    words = np.searchsorted(block.word_spans[0], ends) > np.searchsorted(block.word_spans[0], starts)
+    starts, ends, docs = starts[words], ends[words], docs[words]
     keys = mix(span_hashes(block.data, starts, ends) ^ mix(docs.astype(np.uint64)))
     first = np.unique(keys, return_index=True)[1]
     return np.bincount(docs, minlength=block.size) - np.bincount(docs[first], minlength=block.size)

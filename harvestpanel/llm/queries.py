@@ -32,14 +32,13 @@ def distribution_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Placement of every document's tokens in training sequences of 1024 tokens."""
-    return pack(_table(spark, tables_dir, "documents"))
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return packing.place(settled(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
 
 
-def pack(docs: DataFrame) -> DataFrame:
-    """Pieces of the documents with a checksum of their ids, and their place in sequences."""
-    pieces = packing.token_pieces(docs, _vocabulary("byte_bpe_50k.json"))
-    slim = settled(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return packing.place(slim)
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Pieces of the documents with their token ids, and their place in sequences of 1024 tokens."""
+    return packing.place(settled(packing.token_pieces(docs, _vocabulary("byte_bpe_50k.json"))))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

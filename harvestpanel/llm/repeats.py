@@ -11,8 +11,9 @@ what an anchor extends to on both sides.  Runs that are equal as a whole repeat
 the first of them.  Where an anchor has different runs, as at the ends of a copied
 passage, the windows of each run's first occurrence are compared one by one.
 
-Null texts have no words.  Rows without a doc_id come after all others.  Rows that
-share a doc_id count as one place, so they don't repeat each other.
+Null texts have no words.  Rows without a doc_id come after all others and are told apart
+by their texts; those with equal texts don't repeat each other, like rows that are equal
+as a whole.  Other rows must not share a doc_id.  Ids stay below 2 ** 62.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from harvestpanel.llm.storage import settled
 from harvestpanel.llm.text_blocks import Block, blocks, covered, gram_hashes, mix, ragged_ranges, whole_grams
 
 ANCHOR_WORDS = 5
-_NO_ID = (1 << 63) - 1
+_TOP, _TOP_SPAN = (1 << 63) - 1, 1 << 62  # ids of rows without one lie this close to the greatest number
 _RUN_BITS = 16  # a run's place is its first word and, in the lowest bits, its number of windows
 
 
@@ -142,7 +143,8 @@ def _partly_repeated(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame
 
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """doc_id, n_words, n_removed and the kept text, its words joined by one space, for every document."""
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
+    own = F.lit(_TOP) - F.xxhash64("text").bitwiseAND(F.lit(_TOP_SPAN - 1))
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), own).alias("doc_id"), "text")
     runs = settled(_repeated_runs(keyed, window))
     packed = _compressed(keyed)
     single = _partly_repeated(packed, runs, window)
@@ -171,7 +173,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     joined = packed.join(places, "doc_id", "left").select("doc_id", "text", "places")
     cleaned = joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+    return cleaned.withColumn("doc_id", F.when(F.col("doc_id") <= _TOP - _TOP_SPAN, F.col("doc_id")))
 
 
 def _kept_words(block: Block, row: int, gone: np.ndarray) -> list[bytes]:
