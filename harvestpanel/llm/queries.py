@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestpanel.llm import collocations, credentials, decontamination, language_model, licenses, near_copies, packing, page_text, quality, repeats, token_counts, token_files
-from harvestpanel.llm.storage import settled
+from harvestpanel.llm.storage import settled, stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,7 +38,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_sequences(docs: DataFrame) -> DataFrame:
     """Pieces of the documents with their token ids, and their place in sequences of 1024 tokens."""
-    return packing.place(settled(packing.token_pieces(docs, _vocabulary("byte_bpe_50k.json"))))
+    return packing.place(stored(packing.token_pieces(docs, _vocabulary("byte_bpe_50k.json"))))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
