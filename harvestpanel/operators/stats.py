@@ -7,7 +7,7 @@ rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestpanel import spec
@@ -114,3 +114,50 @@ def key_defaults(features: DataFrame) -> DataFrame:
         trunc_long(F.avg(spec.SOWN[2])).alias("rainfed_sown"),
         F.avg(spec.EFFICIENCY).alias("efficiency"),
     )
+
+
+def current_series_stats(current: DataFrame) -> DataFrame:
+    """Per district and season of a panel with one row a year: row count, year range, yield and production statistics.
+
+    NULL measures count as 0, deviations are sample ones, and the slope is that of
+    the least-squares line of yield over years, 0 under 3 rows.  A series' figures, at
+    most one a year, are added up in the order of their years, so results are the same
+    to the last bit however the rows arrived.
+    """
+    figures = {"yield": spec.AVG_YIELD, "production": spec.PRODUCTION}
+    values = [F.coalesce(F.col(c), F.lit(0.0)).alias(name) for name, c in figures.items()]
+    points = F.array_sort(F.collect_list(F.struct(F.col(spec.YEAR).cast("double").alias("year"), *values))).alias("points")
+    series = current.groupBy(spec.KEY, spec.SEASON).agg(
+        F.count("*").alias("n"), F.min(spec.YEAR).cast("int").alias("first_year"), F.max(spec.YEAR).cast("int").alias("last_year"), points
+    )
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x)
+
+    def mean(name: str) -> Column:
+        # The rounded mean of equal figures can differ from them, which would make them seem to vary.
+        figure = F.col(f"points.{name}")
+        return F.when(F.array_min(figure) == F.array_max(figure), F.array_min(figure)).otherwise(total(figure) / F.col("n"))
+
+    series = series.withColumns({f"{name}_mean": mean(name) for name in ("year", *figures)})
+
+    def products(a: str, b: str) -> Column:
+        return total(F.transform("points", lambda p: (p[a] - F.col(f"{a}_mean")) * (p[b] - F.col(f"{b}_mean"))))
+
+    def deviation(name: str) -> Column:
+        return F.when(F.col("n") > 1, F.sqrt(products(name, name) / (F.col("n") - 1))).alias(f"{name}_std")
+
+    return series.select(
+        spec.KEY,
+        spec.SEASON,
+        "n",
+        "first_year",
+        "last_year",
+        "yield_mean",
+        deviation("yield"),
+        F.array_min("points.yield").alias("yield_min"),
+        F.array_max("points.yield").alias("yield_max"),
+        "production_mean",
+        deviation("production"),
+        F.when(F.col("n") >= 3, products("year", "yield") / products("year", "year")).otherwise(F.lit(0.0)).alias("slope"),
+    )

@@ -21,7 +21,7 @@ from harvestpanel.operators import features as feat
 from harvestpanel.plans import releases as plans_releases
 from harvestpanel.plans import scoring as plans_scoring
 from harvestpanel.session import tag_for, work_path
-from harvestpanel.sources import file_checks, names, panel_store, releases, season_files
+from harvestpanel.sources import file_checks, names, panel_store, releases, season_files, snapshots
 from harvestpanel.streaming import jobs as streams
 from harvestpanel.sources.tables import (
     FORECAST_REQUESTS,
@@ -550,6 +550,14 @@ def stream_ingest_season_files(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(f"{base}/panel")
 
 
+def stream_series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the landing table as a stream and return the statistics of every district and season."""
+    base = _stream_base(spark, tables_dir, "series_stats")
+    landing = streams.season_file_stream(spark, stream_path(tables_dir, SEASON_FILES))
+    streams.run_to_end(streams.series_stats_stream(landing, f"{base}/stats", f"{base}/checkpoint"))
+    return snapshots.read_published(spark, f"{base}/stats")
+
+
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score prediction requests as a stream and return the scored table."""
     base = _stream_base(spark, tables_dir, "requests")

@@ -26,18 +26,19 @@ def district_rows(panel: DataFrame) -> DataFrame:
     return named.filter(~F.col(spec.KEY).isin(*NOT_DISTRICTS))
 
 
-def current_panel(landing: DataFrame) -> DataFrame:
+def current_panel(landing: DataFrame, measures: tuple[str, ...] = tuple(spec.MEASURES)) -> DataFrame:
     """One row per district, season and year, taken whole from the file that landed last, with ``file_name``.
 
     Ties go to the greater file name, then to the later line.  The choice is an
     aggregate with partial results on every task, so a season sent many times
-    never gathers in one place.
+    never gathers in one place.  ``landing`` may be a stream, whose state then holds
+    the chosen rows; fewer ``measures`` keep that state small.
     """
     carry = ("file_name", "modified_at", "line")
     rows = district_rows(season_files.lines_to_rows(season_files.parsed_files(landing), carry))
-    latest = F.max(F.struct("modified_at", "file_name", "line", *spec.MEASURES, spec.SEASON_YEAR)).alias("latest")
+    latest = F.max(F.struct("modified_at", "file_name", "line", *measures, spec.SEASON_YEAR)).alias("latest")
     return rows.groupBy(*ROW_KEY).agg(latest).select(
-        spec.KEY, *[F.col(f"latest.{c}") for c in spec.MEASURES], spec.SEASON, spec.YEAR, f"latest.{spec.SEASON_YEAR}", "latest.file_name"
+        spec.KEY, *[F.col(f"latest.{c}") for c in measures], spec.SEASON, spec.YEAR, f"latest.{spec.SEASON_YEAR}", "latest.file_name"
     )
 
 

@@ -1,6 +1,6 @@
-"""Continuous jobs: ingest season files, score requests and judge checks as they arrive.
+"""Continuous jobs: ingest season files, keep statistics of their series, score requests and judge checks as they arrive.
 
-All three are Structured Streaming queries whose progress lives in a
+All of them are Structured Streaming queries whose progress lives in a
 checkpoint folder, so a stopped or failed query resumes where it left off:
 
 * season files: three queries over the same landing stream append the panel
@@ -8,6 +8,10 @@ checkpoint folder, so a stopped or failed query resumes where it left off:
   ingest rules, through the exactly-once Parquet file sink: a batch replayed
   after a failure is committed once, and files of a failed attempt are never
   read.
+* series statistics: Spark's streaming state holds the row that counts for each
+  district, season and year, so a batch reads its own files only, and a file that
+  revises an earlier one replaces its figures.  After each batch the statistics are
+  published whole; a batch that is repeated publishes the same ones.
 * requests: each request_id is scored once, however late it or its repeat
   arrives, with a bundle loaded once, and appended with the exactly-once
   Parquet file sink.  State holds one key per request, so sessions should keep
@@ -23,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from harvestpanel import spec
-from harvestpanel.operators import anomaly, model
-from harvestpanel.sources import season_files, snapshots
+from harvestpanel.operators import anomaly, model, stats
+from harvestpanel.sources import releases, season_files, snapshots
+
 
 def _run(writer, available_now: bool) -> StreamingQuery:
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
@@ -81,6 +86,17 @@ def ingest_stream(
     return queries
 
 
+def series_stats_stream(landing: DataFrame, stats_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start keeping the statistics of every district and season current; the newest are read with :func:`snapshots.read_published`."""
+
+    def publish(current: DataFrame, batch: int) -> None:
+        snapshots.publish_table(stats.current_series_stats(current), stats_path, f"batch {batch}")
+
+    current = releases.current_panel(landing, (spec.AVG_YIELD, spec.PRODUCTION))
+    writer = current.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).outputMode("complete")
+    return _run(writer, available_now)
+
+
 # ------------------------------------------------------------------ requests
 
 
