@@ -31,14 +31,19 @@ def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
     return [held[lane] for _, lane in sorted(heap, reverse=True) if held[lane]]
 
 
-def _softmax(states: np.ndarray, w: np.ndarray, picked: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+def _wide(w: np.ndarray) -> bool:
+    """Whether logits may be too large for exp; states lie within 1."""
+    return bool(np.abs(w).sum(axis=-2).max() > 80)
+
+
+def _softmax(states: np.ndarray, w: np.ndarray, picked: np.ndarray, learn: bool, wide: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
     """Natural log probability of the picked column in each row; to learn, also the loss's slopes by state and by weight.
 
-    States lie within 1, so the logits of usual weights fit; others are cut.
+    Logits of wide weights are cut.
     """
     shares, rows = states @ w, np.arange(len(picked))
     out = shares[rows, picked]
-    if np.abs(w).sum(axis=0).max() > 80:
+    if wide:
         np.minimum(shares, 80, out=shares)
     np.exp(shares, out=shares)
     total = shares @ np.ones(shares.shape[1], np.float32)
@@ -146,25 +151,27 @@ class RecurrentModel:
         states = np.concatenate([states[order], np.ones((len(states), 1), np.float32)], axis=1)
         group, words, learn = group[order], targets[order] % self.width, learner is not None
         scores, slopes, total = np.empty(len(group)), np.zeros_like(states), np.zeros_like(w["class"])
+        wide = _wide(w["class"])
         for at in range(0, len(group), _TILE):
             part = np.s_[at : at + _TILE]
-            scores[part], by_state, by_weight = _softmax(states[part], w["class"], group[part], learn)
+            scores[part], by_state, by_weight = _softmax(states[part], w["class"], group[part], learn, wide)
             if learn:
                 slopes[part] = by_state
                 total += by_weight
         ends = np.searchsorted(group, np.arange(self.classes + 1))
         met = np.flatnonzero(np.diff(ends))
         changes = np.empty((len(met), *w["word"].shape[1:]), np.float32) if learn else None
+        wide = _wide(w["word"])
         for i, k in enumerate(met.tolist()):
             part = np.s_[ends[k] : ends[k + 1]]
-            found, by_state, by_weight = _softmax(states[part], w["word"][k], words[part], learn)
+            found, by_state, by_weight = _softmax(states[part], w["word"][k], words[part], learn, wide)
             scores[part] += found
             if learn:
                 slopes[part] += by_state
                 changes[i] = by_weight
         if learn:
             learner.update("class", ..., total)
-            learner.update("word", met, changes)
+            learner.update("word", met if len(met) < self.classes else ..., changes)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return scores[back], slopes[back, :-1] if learn else None
