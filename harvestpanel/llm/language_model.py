@@ -35,7 +35,6 @@ FORMS = 12
 _BLOCK_BYTES = 12 << 20
 _SCORE_BYTES = 4 << 20
 _SLICE = 1 << 14  # weights that travel together
-_TEAMS = 256
 
 
 @dataclass(frozen=True)
@@ -142,21 +141,22 @@ def _vocabulary(counts: DataFrame, size: ModelSize) -> tuple[Vocabulary, np.ndar
 
 
 def _average(parts: pa.Table) -> pa.Table:
-    """One slice of the weights, averaged over the parts that trained each of them."""
+    """Changes of one slice of the weights, averaged over the parts that trained each of them."""
     total, weight = np.zeros(_SLICE), np.zeros(_SLICE)
-    for used, values, tokens in zip(*(parts[x].to_pylist() for x in ("used", "values", "tokens"))):
+    for used, changes, tokens in zip(*(parts[x].to_pylist() for x in ("used", "changes", "tokens"))):
         own = np.unpackbits(np.frombuffer(used, np.uint8)).astype(bool)
-        total[own] += np.frombuffer(values, "<f4") * np.frombuffer(tokens, "<f4")
+        total[own] += np.frombuffer(changes, "<f2") * np.frombuffer(tokens, "<f4")
         weight[own] += np.frombuffer(tokens, "<f4")
     own = weight > 0
-    columns = [np.packbits(own), (total[own] / weight[own]).astype("<f4"), weight[own].astype("<f4")]
-    return pa.table({"slice": parts["slice"][:1], "team": parts["team"][:1]} | {k: pa.array([x.tobytes()], pa.binary()) for k, x in zip(("used", "values", "tokens"), columns)})
+    columns = [np.packbits(own), (total[own] / weight[own]).astype("<f2"), weight[own].astype("<f4")]
+    return pa.table({"slice": parts["slice"][:1], "team": parts["team"][:1]} | {k: pa.array([x.tobytes()], pa.binary()) for k, x in zip(("used", "changes", "tokens"), columns)})
 
 
 def _train(docs: DataFrame, model: RecurrentModel, words: Vocabulary) -> None:
     """Train the model: each task on its documents, from the same start.
 
-    Weights travel in slices, and only those that a task trained.  Tasks are averaged in teams, and then the teams.
+    What changed travels in slices, in half precision, and only for weights that a task trained.  Tasks are
+    averaged in teams, and then the teams; team k has 2 k + 1 tasks, so teams and their number grow alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model, words))
 
@@ -169,22 +169,22 @@ def _train(docs: DataFrame, model: RecurrentModel, words: Vocabulary) -> None:
                 found, forms, lengths = _tokens(block)
                 model.run(words.look_up(found, forms)[0], lengths, train=True)
                 tokens += len(found)
-        values, used = model.packed().astype("<f4"), model.packed_use()
+        changes, used = (model.packed() - first).astype("<f2"), model.packed_use()
         model.unpack(first)  # the worker may hold this object for its next task
-        for at in range(0, len(values) if tokens else 0, _SLICE):
+        for at in range(0, len(changes) if tokens else 0, _SLICE):
             own = np.pad(used[at : at + _SLICE], (0, max(0, at + _SLICE - len(used))))
             if own.any():
-                kept = values[at : at + _SLICE][own[: len(values) - at]]
+                kept = changes[at : at + _SLICE][own[: len(changes) - at]]
                 parts = [np.packbits(own), kept, np.full(len(kept), tokens, "<f4")]
-                place = [pa.array([x], pa.int64()) for x in (at // _SLICE, TaskContext.get().partitionId() % _TEAMS)]
-                yield pa.RecordBatch.from_arrays([*place, *(pa.array([x.tobytes()], pa.binary()) for x in parts)], ["slice", "team", "used", "values", "tokens"])
+                place = [pa.array([x], pa.int64()) for x in (at // _SLICE, math.isqrt(TaskContext.get().partitionId()))]
+                yield pa.RecordBatch.from_arrays([*place, *(pa.array([x.tobytes()], pa.binary()) for x in parts)], ["slice", "team", "used", "changes", "tokens"])
 
-    schema = "slice long, team long, used binary, values binary, tokens binary"
+    schema = "slice long, team long, used binary, changes binary, tokens binary"
     teams = docs.select("text").mapInArrow(train, schema).groupBy("slice", "team").applyInArrow(_average, schema)
     weights = model.packed()
     for row in teams.groupBy("slice").applyInArrow(_average, schema).toArrow().to_pylist():
         own = np.flatnonzero(np.unpackbits(np.frombuffer(row["used"], np.uint8)))
-        weights[row["slice"] * _SLICE + own] = np.frombuffer(row["values"], "<f4")
+        weights[row["slice"] * _SLICE + own] += np.frombuffer(row["changes"], "<f2")
     model.unpack(weights)
     shared.unpersist()
 
