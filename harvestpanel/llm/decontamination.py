@@ -1,7 +1,9 @@
 """Benchmark items that leaked into documents, whole or edited.
 
-Short n-grams of the items are seeds.  A document that holds a seed gives the
-passage around it, which is aligned with the item, word by word, by the method of
+Short n-grams of the items are seeds, and so are two runs of n - 1 words around one
+changed, missing or added word.  With n = 4, items of 25 or more words are found with up to
+a quarter of their words changed or missing, one by one, or with a new word after every third.
+A document that holds a seed gives the passage around it, which is aligned with the item, word by word, by the method of
 Smith and Waterman.  The score is the best local alignment over the item's length:
 1 for a whole copy, less for each edit.
 
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestpanel.llm.storage import numbered, settled
-from harvestpanel.llm.text_blocks import blocks, gram_hashes, ragged_ranges, whole_grams
+from harvestpanel.llm.text_blocks import blocks, gram_hashes, mix, ragged_ranges, whole_grams
 
 _FILTER_BITS = 24
 _NO_ID = (1 << 63) - 1
@@ -33,7 +35,7 @@ _NO_ID = (1 << 63) - 1
 
 @dataclass(frozen=True)
 class LeakRules:
-    """seed_words: length of seeds.  slack: words beside the place of a copy that may belong to it."""
+    """seed_words: length of seeds, at least 2.  slack: words beside the place of a copy that may belong to it."""
 
     seed_words: int = 4
     min_score: float = 0.5
@@ -44,19 +46,39 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values))
 
 
+def _seeds(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of all seeds, in order of place.
+
+    Two runs have one hash with and without a word between them, so a word may be missing on either side.
+    """
+    plain = whole_grams(offsets, n)
+    places, hashes = [np.flatnonzero(plain)], [gram_hashes(words, n)[plain]]
+    runs = gram_hashes(words, n - 1)
+    for gap in (0, 1):
+        width = 2 * (n - 1) + gap
+        at = np.flatnonzero(whole_grams(offsets, width))
+        places.append(at)
+        hashes.append(mix(mix(runs[at]) + runs[at + width - (n - 1)]))
+    order = np.argsort(np.concatenate(places), kind="stable")
+    return np.concatenate(places)[order], np.concatenate(hashes)[order]
+
+
 def _items(benchmark: DataFrame, n: int) -> DataFrame:
-    """item (a key), item_id, hashes of the words, and of the seeds by place."""
+    """item (a key), item_id, hashes of the words, and the seeds with their places."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, block in blocks(batch.column("text")):
                 words, lengths = block.word_hashes(lower=True), np.diff(block.word_offsets)
-                seeds = gram_hashes(words, n)[whole_grams(block.word_offsets, n)]
+                places, seeds = _seeds(words, block.word_offsets, n)
+                rows = block.word_docs[places]
+                counts = np.bincount(rows, minlength=block.size)
                 columns = [batch.column(x).slice(first, end - first) for x in ("item", "item_id")]
-                yield pa.RecordBatch.from_arrays([*columns, _lists(words.view(np.int64), lengths), _lists(seeds.view(np.int64), np.maximum(lengths - n + 1, 0))], ["item", "item_id", "words", "seeds"])
+                lists = [_lists(words.view(np.int64), lengths), _lists(seeds.view(np.int64), counts), _lists(places - block.word_offsets[rows], counts)]
+                yield pa.RecordBatch.from_arrays([*columns, *lists], ["item", "item_id", "words", "seeds", "places"])
 
     keyed = benchmark.select(F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("long"), "text").distinct()
-    return keyed.mapInArrow(hashed, "item long, item_id long, words array<long>, seeds array<long>")
+    return keyed.mapInArrow(hashed, "item long, item_id long, words array<long>, seeds array<long>, places array<long>")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -79,9 +101,10 @@ def _passages(docs: DataFrame, bitmap: np.ndarray, n: int, reach: int) -> DataFr
             ids = batch.column("doc_id").to_numpy()
             for first, _, block in blocks(batch.column("text")):
                 words, offsets = block.word_hashes(lower=True), block.word_offsets
-                grams = gram_hashes(words, n)
-                low = grams & np.uint64((1 << _FILTER_BITS) - 1)
-                hits = np.flatnonzero(((bits[low >> np.uint64(5)] >> (low & np.uint64(31)).astype(np.uint32)) & np.uint32(1)).astype(bool) & whole_grams(offsets, n))
+                hits, seeds = _seeds(words, offsets, n)
+                low = seeds & np.uint64((1 << _FILTER_BITS) - 1)
+                possible = ((bits[low >> np.uint64(5)] >> (low & np.uint64(31)).astype(np.uint32)) & np.uint32(1)).astype(bool)
+                hits, seeds = hits[possible], seeds[possible]
                 rows = block.word_docs[hits]
                 new = np.append(True, (rows[1:] != rows[:-1]) | (np.diff(hits) > reach))[: len(hits)]
                 firsts = np.flatnonzero(new)
@@ -91,7 +114,7 @@ def _passages(docs: DataFrame, bitmap: np.ndarray, n: int, reach: int) -> DataFr
                 ends = np.minimum(hits[firsts + counts - 1] + n + reach, offsets[own + 1])
                 around = words[ragged_ranges(starts, ends - starts)].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + own]), pa.array(starts - offsets[own]), _lists(around, ends - starts), _lists(grams[hits].view(np.int64), counts), _lists(hits - offsets[rows], counts)],
+                    [pa.array(ids[first + own]), pa.array(starts - offsets[own]), _lists(around, ends - starts), _lists(seeds.view(np.int64), counts), _lists(hits - offsets[rows], counts)],
                     ["doc_id", "start", "words", "seeds", "places"],
                 )
 
@@ -156,7 +179,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules())
     """doc_id, item_id, score and end_word (where the copy ends) of every item found in a document."""
     items = settled(_items(benchmark, rules.seed_words))
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    seeds = items.select("item", F.posexplode("seeds").alias("item_place", "seed"))
+    seeds = items.select("item", F.explode(F.arrays_zip("seeds", "places")).alias("seed")).select("item", F.col("seed.places").alias("item_place"), F.col("seed.seeds").alias("seed"))
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     found = settled(_passages(keyed, _seed_filter(seeds), rules.seed_words, longest + rules.slack))
     hits = found.select("doc_id", "start", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select("doc_id", "start", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))

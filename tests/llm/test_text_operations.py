@@ -126,6 +126,21 @@ def test_leaks_of_an_edited_item_in_many_documents(spark):
     assert {i: row.score for i, row in found.items()} == {0: 1.0} | dict.fromkeys(range(1, 61), 0.85)
 
 
+def test_leaks_of_items_edited_every_few_words(spark):
+    """Copies that reach the least score are found, though no four words in line are left of the item."""
+    words = BASE.split()[100:140]
+    copies = [
+        [f"changed{i}" if i % 4 == 3 else w for i, w in enumerate(words)],
+        [w for i, w in enumerate(words) if i % 4 != 3],
+        [x for i, w in enumerate(words) for x in ((w, f"added{i}") if i % 3 == 2 else (w,))],
+        [f"changed{i}" if i % 2 else w for i, w in enumerate(words)],  # too far from the item
+    ]
+    texts = [f"{prose(400 + i, 50)} {' '.join(copy)} {prose(500 + i, 50)}" for i, copy in enumerate(copies)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = by_id(decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items))
+    assert {i: row.score for i, row in found.items()} == pytest.approx({0: 0.525, 1: 0.525, 2: 0.675})
+
+
 def test_rows_without_ids_are_judged_one_by_one(spark):
     item = " ".join(BASE.split()[100:140])
     rows = [(i, text) for i in (None, 7) for text in (BASE, BASE, prose(60 + (i or 0), 100), "")]
