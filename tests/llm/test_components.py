@@ -24,3 +24,9 @@ def test_components(spark):
     for edges in ([], [(1, 1)], [*chain, *star, *loose, (7, 7), (5, 4), (5, 4)]):
         found = {row.node: row.root for row in components(spark.createDataFrame(edges, "a long, b long")).collect()}
         assert found == plain(edges)
+
+
+def test_later_steps_do_not_repeat_the_joins_of_all_rounds(spark, capsys):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(12)], "a long, b long")
+    components(edges).explain()
+    assert "Join" not in capsys.readouterr().out
