@@ -30,26 +30,44 @@ from harvestpanel.llm.storage import stored
 from harvestpanel.llm.text_blocks import Block, blocks, gram_hashes, mix, ragged_ranges
 
 SLOT_BITS = 26  # 2 ** 26 slots are 8 MB
-RANGE_BYTES = 8 << 20  # text to one range of hashes
+RANGE_BYTES = 4 << 20  # text to one range of hashes; a task holds the reports of one range
+COUNT_BYTES = 1 << 20  # text counted at once: phrases that may reach the support are copied out of it
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
 _FOLDED[[ord(x) for x in ".,;:!?"]] = 0x0A
 
 
-def _phrases(block: Block, languages: np.ndarray, longest: int) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
-    """The folded block, and hash, first word and number of words of each phrase in it."""
-    block = Block(_FOLDED[block.data], block.offsets)
-    breaks = np.cumsum((block.data >= 0x0A) & (block.data <= 0x0D), dtype=np.int64)
-    pieces = breaks[block.word_spans[0]] + block.word_docs
+def _folded(block: Block) -> Block:
+    """The block in lower case, with punctuation turned into line ends."""
+    return Block(_FOLDED[block.data], block.offsets)
+
+
+def _phrases(block: Block, languages: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hash and first word of each phrase in a folded block: those of one word first, then those of two, and so on."""
+    breaks = np.flatnonzero((block.data >= 0x0A) & (block.data <= 0x0D))
+    pieces = np.searchsorted(breaks, block.word_spans[0]) + block.word_docs
     words, own = block.word_hashes(), languages[block.word_docs]
-    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0)]
     for n in range(1, longest + 1):
         grams = gram_hashes(words, n)
         at = np.flatnonzero(pieces[: len(grams)] == pieces[n - 1 :]) if len(grams) else np.zeros(0, np.int64)
-        parts.append((mix(grams[at] ^ own[at]), at, n))
-    sizes = np.repeat([n for _, _, n in parts], [len(at) for _, at, _ in parts])
-    return block, np.concatenate([keys for keys, _, _ in parts]), np.concatenate([at for _, at, _ in parts]), sizes
+        yield mix(grams[at] ^ own[at]), at
+
+
+def _report(block: Block, languages: np.ndarray, longest: int, least: int, range_bits: int) -> pa.RecordBatch:
+    """By range of hashes, the phrases with at least so many uses in the block, and the most that others can have."""
+    keys = np.concatenate([x for x, _ in _phrases(_folded(block), languages, longest)])
+    keys.sort()
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    uses = np.diff(starts, append=len(keys)).astype("<u4")
+    keys, uses = keys[starts[uses >= least]].astype("<u8", copy=False), uses[uses >= least]
+    firsts = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(63 - range_bits) << np.uint64(1)
+    cuts = np.append(np.searchsorted(keys, firsts), len(keys))
+    # Fewer shards than the support ask for more than one use; only these report where they found nothing.
+    told = np.flatnonzero((np.diff(cuts) > 0) | (least > 1))
+    ends = np.append(cuts[told], len(keys))
+    lists = [pa.Array.from_buffers(pa.binary(), len(told), [None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(x)]) for x in (keys, uses)]
+    return pa.RecordBatch.from_arrays([pa.array(told), pa.array(np.full(len(told), least - 1)), *lists], ["range", "silent", "keys", "uses"])
 
 
 def _possible(texts: DataFrame, total: int, support: int, longest: int) -> np.ndarray:
@@ -61,21 +79,15 @@ def _possible(texts: DataFrame, total: int, support: int, longest: int) -> np.nd
         for batch in batches:
             for first, end, block in blocks(batch.column("text")):
                 languages = batch.column("language_key").slice(first, end - first).to_numpy().view(np.uint64)
-                keys, uses = np.unique(_phrases(block, languages, longest)[1], return_counts=True)
-                least = max(1, math.ceil(support * len(block.data) / total))
-                keys, uses = keys[uses >= least].astype("<u8"), uses[uses >= least].astype("<u4")
-                places = (keys >> np.uint64(63 - range_bits) >> np.uint64(1)).astype(np.int64)
-                cuts = np.searchsorted(places, np.arange((1 << range_bits) + 1))
-                # Fewer shards than the support ask for more than one use; only these report where they found nothing.
-                told = np.flatnonzero((np.diff(cuts) > 0) | (least > 1))
-                columns = [told, np.full(len(told), least - 1), [keys[cuts[i] : cuts[i + 1]].tobytes() for i in told], [uses[cuts[i] : cuts[i + 1]].tobytes() for i in told]]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["range", "silent", "keys", "uses"])
+                report = _report(block, languages, longest, max(1, math.ceil(support * len(block.data) / total)), range_bits)
+                step = max(1, len(report) // 8)  # sent in parts, so that no side holds a whole report twice
+                yield from (report.slice(at, step) for at in range(0, len(report), step))
 
     def unite(reports: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(reports["keys"].to_pylist()), "<u8")
+        keys, uses = ([np.frombuffer(x.as_buffer(), kind) for x in reports[name]] for name, kind in (("keys", "<u8"), ("uses", "<u4")))
         silent = reports["silent"].to_numpy()
-        held = np.repeat(silent, [len(x) // 8 for x in reports["keys"].to_pylist()])
-        most = np.frombuffer(b"".join(reports["uses"].to_pylist()), "<u4") - held
+        most = np.concatenate(uses) - np.repeat(silent, [len(x) for x in keys])
+        keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
@@ -106,13 +118,15 @@ def phrase_counts(docs: DataFrame, support: int = 30, longest: int = 4) -> DataF
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = possible.value
         for batch in batches:
-            for first, end, block in blocks(batch.column("text")):
+            for first, end, block in blocks(batch.column("text"), COUNT_BYTES):
                 keys = batch.column("language_key").slice(first, end - first).to_numpy().view(np.uint64)
-                block, phrases, at, sizes = _phrases(block, keys, longest)
-                slots = (phrases >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-                likely = np.flatnonzero(packed[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1)
-                _, chosen, uses = np.unique(phrases[likely], return_index=True, return_counts=True)
-                at, sizes = at[likely[chosen]], sizes[likely[chosen]]
+                block, parts = _folded(block), []
+                for n, (phrases, at) in enumerate(_phrases(block, keys, longest), 1):
+                    slots = (phrases >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                    likely = np.flatnonzero(packed[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1)
+                    _, chosen, uses = np.unique(phrases[likely], return_index=True, return_counts=True)
+                    parts.append((at[likely[chosen]], np.full(len(chosen), n), uses))
+                at, sizes, uses = (np.concatenate(x) for x in zip(*parts))
                 # Each word with one space behind it: a phrase is then one run of bytes.
                 starts, ends = block.word_spans
                 lengths = ends - starts + 1

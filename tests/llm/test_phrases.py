@@ -5,10 +5,13 @@ from __future__ import annotations
 import collections
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from harvestpanel.llm import collocations
+from harvestpanel.llm.text_blocks import Block
 
 SCHEMA = "text string, lang string, phrase string, words string, uses string, range string"
 
@@ -68,3 +71,14 @@ def test_scores_beyond_64_bits(spark, monkeypatch):
 
 def test_no_texts_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_shard_is_mined_in_little_memory():
+    """Four phrases begin at each word; words here are made up and hardly repeat."""
+    data = np.frombuffer(" ".join(f"w{i * 7919 % 99991}" for i in range(200_000)).encode(), np.uint8)
+    tracemalloc.start()
+    report = collocations._report(Block(data, np.array([0, len(data)])), np.zeros(1, np.uint64), 4, 1, 6)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(x.as_buffer()) for x in report["uses"]) // 4 > 300_000
+    assert peak < 30 * len(data)
