@@ -12,11 +12,13 @@ starts at zero with a document and is carried from window to window to its end.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
-_TILE = 1 << 9
+_TILE = 1 << 8  # states to one product, so that their logits stay in the processor's cache
+_CHUNK = 1 << 15  # weights moved at once, for the same reason
 
 
 def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
@@ -39,21 +41,40 @@ def _wide(w: np.ndarray) -> bool:
 def _softmax(states: np.ndarray, w: np.ndarray, picked: np.ndarray, learn: bool, wide: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
     """Natural log probability of the picked column in each row; to learn, also the loss's slopes by state and by weight.
 
-    Logits of wide weights are cut.
+    Takes one matrix of states and one of weights, or as many of each.  Logits of wide weights are cut.
     """
-    shares, rows = states @ w, np.arange(len(picked))
-    out = shares[rows, picked]
+    shares = states @ w
+    flat, at = shares.reshape(-1, shares.shape[-1]), (np.arange(picked.size), picked.ravel())
+    out = flat[at]
     if wide:
         np.minimum(shares, 80, out=shares)
     np.exp(shares, out=shares)
-    total = shares @ np.ones(shares.shape[1], np.float32)
-    out -= np.log(total)
+    total = flat @ np.ones(flat.shape[1], np.float32)
+    out = (out - np.log(total)).reshape(picked.shape)
     if not learn:
         return out, None, None
     # The slope by logit is each share, less 1 for the picked column; all are divided by the total at the end.
-    shares[rows, picked] -= total
-    total = total[:, None]
-    return out, shares @ w.T / total, (states / total).T @ shares
+    flat[at] -= total
+    total = total.reshape(*picked.shape, 1)
+    return out, shares @ np.ascontiguousarray(w.swapaxes(-1, -2)) / total, (states / total).swapaxes(-1, -2) @ shares
+
+
+def _batches(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Cut groups that lie one after another into pieces, and put pieces of about equal length together.
+
+    Gives the group of each piece, the positions in it, and which of these are real: short pieces are filled up.
+    """
+    pieces = -(-counts // _TILE)
+    group = np.repeat(np.arange(len(counts)), pieces)
+    within = (np.arange(len(group)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * _TILE
+    starts, lengths = (np.cumsum(counts) - counts)[group] + within, np.minimum(counts[group] - within, _TILE)
+    order, at = np.argsort(-lengths, kind="stable"), 0
+    while at < len(order):
+        longest = int(lengths[order[at]])
+        part = order[at : at + max(1, 2 * _TILE // longest)]
+        real = np.arange(longest) < lengths[part, None]
+        yield group[part], np.where(real, starts[part, None] + np.arange(longest), starts[part, None]), real
+        at += len(part)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -76,16 +97,26 @@ class Learner:
         self.tokens = max(1, tokens)
         self.step = np.float32(self.rate * np.sqrt(1 - 0.99**self.windows) / (1 - 0.9**self.windows))
 
-    def update(self, name: str, at: object, slope: np.ndarray) -> None:
-        """Move the weights at some rows against the slope of the window's loss."""
-        slope /= self.tokens
-        first, second = (x[at] for x in self.moments[name])
-        first += np.float32(0.1) * (slope - first)
-        second += np.float32(0.01) * (slope * slope - second)
-        self.moments[name][0][at], self.moments[name][1][at] = first, second
-        self.weights[name][at] -= self.step * first / (np.sqrt(second) + np.float32(1e-7))
+    def update(self, name: str, rows: np.ndarray | None, slope: np.ndarray) -> None:
+        """Move the weights at some rows, or at all, against the slope of the window's loss."""
+        size = max(1, _CHUNK // slope[0].size)
+        for start in range(0, len(slope), size):
+            at = np.s_[start : start + size] if rows is None else rows[start : start + size]
+            part = slope[start : start + size]
+            part /= self.tokens
+            first, second = (x[at] for x in self.moments[name])
+            first += np.float32(0.1) * (part - first)
+            part *= part
+            second += np.float32(0.01) * (part - second)
+            if rows is not None:
+                self.moments[name][0][at], self.moments[name][1][at] = first, second
+            np.sqrt(second, out=part)
+            part += np.float32(1e-7)
+            np.divide(first, part, out=part)
+            part *= self.step
+            self.weights[name][at] -= part
         if name in self.used:
-            self.used[name][at] = True
+            self.used[name][... if rows is None else rows] = True
 
 
 class RecurrentModel:
@@ -158,20 +189,20 @@ class RecurrentModel:
             if learn:
                 slopes[part] = by_state
                 total += by_weight
-        ends = np.searchsorted(group, np.arange(self.classes + 1))
-        met = np.flatnonzero(np.diff(ends))
-        changes = np.empty((len(met), *w["word"].shape[1:]), np.float32) if learn else None
+        counts = np.diff(np.searchsorted(group, np.arange(self.classes + 1)))
+        met = np.flatnonzero(counts)
+        changes = np.zeros((len(met), *w["word"].shape[1:]), np.float32) if learn else None
         wide = _wide(w["word"])
-        for i, k in enumerate(met.tolist()):
-            part = np.s_[ends[k] : ends[k + 1]]
-            found, by_state, by_weight = _softmax(states[part], w["word"][k], words[part], learn, wide)
-            scores[part] += found
+        for classes, part, real in _batches(counts[met]):
+            found, by_state, by_weight = _softmax(states[part] * real[..., None], w["word"][met[classes]], words[part], learn, wide)
+            scores[part[real]] += found[real]
             if learn:
-                slopes[part] += by_state
-                changes[i] = by_weight
+                slopes[part[real]] += by_state[real]
+                for k, change in zip(classes.tolist(), by_weight):
+                    changes[k] += change
         if learn:
-            learner.update("class", ..., total)
-            learner.update("word", met if len(met) < self.classes else ..., changes)
+            learner.update("class", None, total)
+            learner.update("word", met if len(met) < self.classes else None, changes)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return scores[back], slopes[back, :-1] if learn else None
@@ -194,7 +225,7 @@ class RecurrentModel:
         flat, rows = ids.ravel(), drawn.reshape(-1, 3 * n)
         order = np.argsort(flat, kind="stable")
         first = np.flatnonzero(np.append(True, np.diff(flat[order]) > 0))
-        learner.update("state", ..., total)
+        learner.update("state", None, total)
         learner.update("input", flat[order][first], np.add.reduceat(rows[order], first, axis=0))
 
     def run(self, ids: np.ndarray, lengths: np.ndarray, train: bool = False, most_lanes: int = 512, rate: float = 0.01) -> np.ndarray:

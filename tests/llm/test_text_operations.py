@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from harvestpanel.llm import credentials, decontamination, language_model, licenses, near_copies, packing, page_text, quality, repeats, token_counts
+from harvestpanel.llm import gru
 from harvestpanel.llm.gru import RecurrentModel
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -330,3 +331,15 @@ def test_learned_words_grow_with_the_corpus(spark):
         learned.append(int((words.ids >= 0).sum()))
         assert len(uses) == words.learned + language_model.FORMS
     assert 512 < learned[0] < learned[1]
+
+
+def test_classes_of_words_are_scored_together(monkeypatch):
+    """Thirty classes with a few words each don't take thirty products; the ids are made up."""
+    calls, plain = [], gru._softmax
+    monkeypatch.setattr(gru, "_softmax", lambda *parts: calls.append(1) or plain(*parts))
+    model = RecurrentModel(30, 4, 2, np.arange(122.0), hidden=5)
+    scores = model.run(np.arange(120), np.full(12, 10))
+    assert np.isfinite(scores).all() and len(calls) < 10
+    counts = np.array([700, 1, 3, 256, 0, 40])
+    held = [(g, p) for groups, at, real in gru._batches(counts) for g, row, own in zip(groups, at, real) for p in row[own]]
+    assert sorted(held, key=lambda x: x[1]) == list(zip(np.repeat(np.arange(6), counts), range(1000)))
