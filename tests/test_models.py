@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,11 @@ def test_load_or_train_reuses(feature_rows):
     assert source == "trained"
     second, source = model.load_or_train(feature_rows, path, SMALL)
     assert source == "loaded" and second.train_rows == first.train_rows
+
+
+def test_one_model_alone_is_fitted_on_bounded_partitions(feature_rows, monkeypatch):
+    parts, forest = [], model._forest(SMALL)
+    monkeypatch.setattr(model, "ROWS_PER_FIT_PARTITION", feature_rows.count() // 20)
+    monkeypatch.setattr(model, "_forest", lambda _: SimpleNamespace(fit=lambda rows: parts.append(rows.rdd.getNumPartitions()) or forest.fit(rows)))
+    assert model.held_out_predictions(feature_rows, spec.AVG_YIELD, SMALL).count() > 0
+    assert parts[0] >= 20
