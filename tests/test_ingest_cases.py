@@ -8,9 +8,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from harvestpanel import spec
-from harvestpanel.sources import season_files
+from harvestpanel.sources import panel_store, season_files
 from tests.season_parse_plain import parse
 
 FULL = ",".join([spec.KEY, *spec.MEASURES])
@@ -160,3 +161,31 @@ def test_folder_names_are_decoded(spark, tmp_path):
 def test_spread_landing_rows_give_the_same_panel(landing):
     spread = season_files.panel_rows(landing.repartition(7)).collect()
     assert sorted(map(str, spread)) == sorted(map(str, season_files.panel_rows(landing).collect()))
+
+
+def test_lists_of_many_small_files_are_written_by_few_tasks(spark, tmp_path):
+    text = (FULL + "\n" + line("NORTH", *range(14)) + "\n").encode()
+    rows = [(f"Yala {2000 + i}.csv", dt.datetime(2024, 1, 1), len(text), text) for i in range(200)]
+    cores = spark.sparkContext.defaultParallelism
+    landing = spark.createDataFrame(rows, season_files.LANDING_SCHEMA).repartition(4 * cores)
+    panel = panel_store.ingest(landing, *[str(tmp_path / name) for name in ("panel", "rejects", "report")])
+    assert panel.count() == 200
+    assert panel_store.snapshots.read_published(spark, str(tmp_path / "report")).count() == 200
+    assert len(list(tmp_path.glob("report/*/data/part-*"))) <= cores
+
+
+def test_saving_a_panel_makes_its_rows_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 100, 1, 4).select(
+        F.col("id").cast("string").alias(spec.KEY), F.lit(spec.YALA).alias(spec.SEASON), F.col("id").cast("int").alias(spec.YEAR)
+    )
+    counted = rows.mapInArrow(count, rows.schema)
+    assert panel_store.save_panel(counted, str(tmp_path / "panel")).count() == 100
+    assert made.value == 100
+    assert not counted.is_cached
