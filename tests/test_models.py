@@ -7,6 +7,7 @@ import tempfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from harvestpanel import spec
@@ -130,3 +131,19 @@ def test_one_model_alone_is_fitted_on_bounded_partitions(feature_rows, monkeypat
     monkeypatch.setattr(model, "_forest", lambda _: SimpleNamespace(fit=lambda rows: parts.append(rows.rdd.getNumPartitions()) or forest.fit(rows)))
     assert model.held_out_predictions(feature_rows, spec.AVG_YIELD, SMALL).count() > 0
     assert parts[0] >= 20
+
+
+def test_training_rows_fill_every_core_equally():
+    assert model.fit_partitions(10, 12) == 12
+    assert model.fit_partitions(39 * model.ROWS_PER_FIT_PARTITION, 12) == 48
+
+
+def test_training_rows_of_one_leaf_lie_together(spark):
+    rows = spark.range(4000).select(
+        F.col("id").alias("n"), (F.col("id") % 4 * 100).cast("double").alias(spec.AVG_YIELD), F.lit(False).alias("in_test")
+    )
+    assembled = VectorAssembler(inputCols=[spec.AVG_YIELD], outputCol="features").transform(rows)
+    kept = model._fit_rows(assembled, 4000, SMALL)
+    runs = kept.select(spec.AVG_YIELD).rdd.glom().map(lambda part: sum(a != b for a, b in zip(part, part[1:]))).collect()
+    assert kept.count() == 4000 and max(runs) <= 3
+    kept.unpersist()
