@@ -19,6 +19,7 @@ import numpy as np
 Weights = dict[str, np.ndarray]
 _TILE = 1 << 8  # states to one product, so that their logits stay in the processor's cache
 _CHUNK = 1 << 15  # weights moved at once, for the same reason
+_LOG2_E = np.float32(np.log2(np.e))
 
 
 def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
@@ -43,20 +44,23 @@ def _softmax(states: np.ndarray, w: np.ndarray, picked: np.ndarray, learn: bool,
 
     Takes one matrix of states and one of weights, or as many of each.  Logits of wide weights are cut.
     """
-    shares = states @ w
-    flat, at = shares.reshape(-1, shares.shape[-1]), (np.arange(picked.size), picked.ravel())
-    out = flat[at]
+    shares = (states * _LOG2_E) @ w  # powers of 2 are cheaper than those of e
+    flat, columns = shares.reshape(-1), shares.shape[-1]
+    at = np.arange(0, flat.size, columns) + picked.ravel()
+    out = flat.take(at)
     if wide:
-        np.minimum(shares, 80, out=shares)
-    np.exp(shares, out=shares)
-    total = flat @ np.ones(flat.shape[1], np.float32)
-    out = (out - np.log(total)).reshape(picked.shape)
+        np.minimum(shares, 115, out=shares)
+    np.exp2(shares, out=shares)
+    total = shares.reshape(-1, columns) @ np.ones(columns, np.float32)
+    out = ((out - np.log2(total)) / _LOG2_E).reshape(picked.shape)
     if not learn:
         return out, None, None
     # The slope by logit is each share, less 1 for the picked column; all are divided by the total at the end.
     flat[at] -= total
-    total = total.reshape(*picked.shape, 1)
-    return out, shares @ np.ascontiguousarray(w.swapaxes(-1, -2)) / total, (states / total).swapaxes(-1, -2) @ shares
+    part = np.reciprocal(total).reshape(*picked.shape, 1)
+    by_state = shares @ np.ascontiguousarray(w.swapaxes(-1, -2))
+    by_state *= part
+    return out, by_state, (states * part).swapaxes(-1, -2) @ shares
 
 
 def _batches(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -103,11 +107,13 @@ class Learner:
         for start in range(0, len(slope), size):
             at = np.s_[start : start + size] if rows is None else rows[start : start + size]
             part = slope[start : start + size]
-            part /= self.tokens
-            first, second = (x[at] for x in self.moments[name])
-            first += np.float32(0.1) * (part - first)
-            part *= part
-            second += np.float32(0.01) * (part - second)
+            part *= np.float32(0.1 / self.tokens)
+            first, second = (x[at] if rows is None else x.take(at, axis=0) for x in self.moments[name])
+            first *= np.float32(0.9)
+            first += part
+            part *= part  # a hundredth of the slope's square
+            second *= np.float32(0.99)
+            second += part
             if rows is not None:
                 self.moments[name][0][at], self.moments[name][1][at] = first, second
             np.sqrt(second, out=part)
@@ -158,28 +164,32 @@ class RecurrentModel:
             self.weights[name] = values[at : at + old.size].reshape(old.shape).astype(np.float32)
             at += old.size
 
-    def _states(self, ids: np.ndarray, state: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list]:
+    def _states(self, ids: np.ndarray, state: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, tuple]:
         """States after each input, and what going back needs.  Inside, lanes lie side by side."""
-        n, w = self.hidden, self.weights["state"]
-        drawn, out, steps = self.weights["input"][ids], np.empty((*ids.shape, n), np.float32), []
-        for t in range(len(ids)):
-            state, given = state * ~starts[t], drawn[t].T
-            gates = w.T @ state
-            both = _sigmoid(given[: 2 * n] + gates[: 2 * n])
-            new = _sigmoid(2 * (given[2 * n :] + both[:n] * gates[2 * n :]))  # turned into tanh
-            new *= 2
-            new -= 1
-            steps.append((state, gates[2 * n :], both, new))
-            state = new + both[n:] * (state - new)
-            out[t] = state.T
-        return out, steps
+        n, w, (steps, count) = self.hidden, np.ascontiguousarray(self.weights["state"].T), ids.shape
+        drawn = np.ascontiguousarray(self.weights["input"].take(ids, axis=0).swapaxes(1, 2))
+        going = (~starts).astype(np.float32)
+        before, inner, new, out = np.empty((4, steps, n, count), np.float32)
+        both = drawn[:, : 2 * n]
+        for t in range(steps):
+            gates = w @ np.multiply(state, going[t], out=before[t])
+            inner[t] = gates[2 * n :]
+            both[t] += gates[: 2 * n]
+            _sigmoid(both[t])
+            np.multiply(both[t, :n], inner[t], out=new[t])
+            new[t] += drawn[t, 2 * n :]
+            np.tanh(new[t], out=new[t])
+            state = np.subtract(before[t], new[t], out=out[t])
+            state *= both[t, n:]
+            state += new[t]
+        return np.ascontiguousarray(out.swapaxes(1, 2)), (before, inner, both, new, going)
 
     def _outputs(self, states: np.ndarray, targets: np.ndarray, learner: Learner | None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target; with a learner, also the slope of the loss by state."""
         w, inner = self.weights, targets < self.classes * self.width
         group = np.where(inner, targets // self.width, targets - self.classes * self.width + self.classes)
         order = np.argsort(group.astype(np.int16 if self.classes < 1 << 14 else np.int64), kind="stable")
-        states = np.concatenate([states[order], np.ones((len(states), 1), np.float32)], axis=1)
+        states = np.concatenate([states.take(order, axis=0), np.ones((len(states), 1), np.float32)], axis=1)
         group, words, learn = group[order], targets[order] % self.width, learner is not None
         scores, slopes, total = np.empty(len(group)), np.zeros_like(states), np.zeros_like(w["class"])
         wide = _wide(w["class"])
@@ -194,10 +204,16 @@ class RecurrentModel:
         changes = np.zeros((len(met), *w["word"].shape[1:]), np.float32) if learn else None
         wide = _wide(w["word"])
         for classes, part, real in _batches(counts[met]):
-            found, by_state, by_weight = _softmax(states[part] * real[..., None], w["word"][met[classes]], words[part], learn, wide)
-            scores[part[real]] += found[real]
+            filled = bool(real[-1, -1])  # pieces come by length, so the last one is the shortest
+            own = states.take(part, axis=0)
+            if learn and not filled:
+                own *= real[..., None]
+            found, by_state, by_weight = _softmax(own, w["word"].take(met[classes], axis=0), words.take(part), learn, wide)
+            kept = np.s_[:] if filled else np.flatnonzero(real)
+            at = part.ravel()[kept]
+            scores[at] += found.ravel()[kept]
             if learn:
-                slopes[part[real]] += by_state[real]
+                slopes[at] = slopes.take(at, axis=0) + by_state.reshape(-1, by_state.shape[-1])[kept]
                 for k, change in zip(classes.tolist(), by_weight):
                     changes[k] += change
         if learn:
@@ -205,28 +221,38 @@ class RecurrentModel:
             learner.update("word", met if len(met) < self.classes else None, changes)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return scores[back], slopes[back, :-1] if learn else None
+        return scores[back], slopes.take(back, axis=0)[:, :-1] if learn else None
 
-    def _back(self, ids: np.ndarray, steps: list, slopes: np.ndarray, starts: np.ndarray, learner: Learner) -> None:
+    def _back(self, ids: np.ndarray, steps: tuple, slopes: np.ndarray, learner: Learner) -> None:
         """Backpropagation through the window."""
-        n, w = self.hidden, self.weights["state"]
-        drawn, later, total = np.empty((*ids.shape, 3 * n), np.float32), 0, np.zeros_like(w)
+        n, w, (before, inner, both, new, going) = self.hidden, self.weights["state"], steps
+        reset, keep = both[:, :n], both[:, n:]
+        by_new = (1 - keep) * (1 - new * new)
+        by_reset = inner * reset * (1 - reset)
+        by_keep = (before - new) * keep * (1 - keep)
+        slopes, later = np.ascontiguousarray(slopes.swapaxes(1, 2)), np.float32(0)
+        # Slopes by the gates as the state meets them, and then by the new state's input, which no reset scales.
+        gates = np.empty((len(ids), 4 * n, ids.shape[1]), np.float32)
         for t in range(len(ids) - 1, -1, -1):
-            before, inner, both, new = steps[t]
-            reset, keep = both[:n], both[n:]
-            slope, gates = slopes[t].T + later, np.empty((3 * n, ids.shape[1]), np.float32)
-            gates[2 * n :] = slope * (1 - keep) * (1 - new * new)
-            gates[:n] = gates[2 * n :] * inner * reset * (1 - reset)
-            gates[n : 2 * n] = slope * (before - new) * keep * (1 - keep)
-            drawn[t] = gates.T
-            gates[2 * n :] *= reset
-            total += before @ gates.T
-            later = (slope * keep + w @ gates) * ~starts[t]
-        flat, rows = ids.ravel(), drawn.reshape(-1, 3 * n)
-        order = np.argsort(flat, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(flat[order]) > 0))
-        learner.update("state", None, total)
-        learner.update("input", flat[order][first], np.add.reduceat(rows[order], first, axis=0))
+            slope, own = slopes[t], gates[t]
+            slope += later
+            np.multiply(slope, by_new[t], out=own[3 * n :])
+            np.multiply(own[3 * n :], by_reset[t], out=own[:n])
+            np.multiply(slope, by_keep[t], out=own[n : 2 * n])
+            np.multiply(own[3 * n :], reset[t], out=own[2 * n : 3 * n])
+            later = w @ own[: 3 * n]
+            slope *= keep[t]
+            later += slope
+            later *= going[t]
+        learner.update("state", None, (before @ gates[:, : 3 * n].swapaxes(1, 2)).sum(axis=0))
+        met, place = np.zeros(self.start + 1, bool), np.empty(self.start + 1, np.int64)
+        met[ids] = True
+        rows = np.flatnonzero(met)
+        place[rows] = np.arange(len(rows))
+        at, total = place.take(ids).ravel(), np.empty((len(rows), 3 * n), np.float32)
+        for k in range(3 * n):
+            total[:, k] = np.bincount(at, weights=gates[:, k if k < 2 * n else k + n].ravel())
+        learner.update("input", rows, total)
 
     def run(self, ids: np.ndarray, lengths: np.ndarray, train: bool = False, most_lanes: int = 512, rate: float = 0.01) -> np.ndarray:
         """Natural log probability of each document; ids holds all documents, each at least one id long.
@@ -263,5 +289,5 @@ class RecurrentModel:
             if learner:
                 full = np.zeros_like(out)
                 full[real] = slopes
-                self._back(x, steps, full, fresh, learner)
+                self._back(x, steps, full, learner)
         return scores

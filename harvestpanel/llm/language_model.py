@@ -33,7 +33,6 @@ from harvestpanel.llm.text_blocks import Block, blocks
 END = -1  # stands for the end token among word hashes
 FORMS = 12
 _BLOCK_BYTES = 12 << 20
-_SCORE_BYTES = 4 << 20
 _SLICE = 1 << 14  # weights that travel together
 
 
@@ -197,14 +196,15 @@ def _scored(docs: DataFrame, model: RecurrentModel, words: Vocabulary) -> DataFr
         model, words = shared.value
         base_total = np.log10(words.total + words.distinct + 1)
         for batch in batches:
-            for first, end, block in blocks(batch.column("text"), _SCORE_BYTES):
+            for first, end, block in blocks(batch.column("text"), _BLOCK_BYTES):
                 found, forms, lengths = _tokens(block)
                 ids, uses = words.look_up(found, forms)
+                own = model.run(ids, lengths) / np.log(10)
                 rows = np.repeat(np.arange(block.size), lengths)
                 logs = np.log10(np.maximum(uses, 0) + 1)
                 base = np.bincount(rows, weights=logs, minlength=block.size) - lengths * base_total
                 inner = np.where(ids >= words.learned, logs - np.log10(words.form_totals)[forms], 0)
-                own = model.run(ids, lengths) / np.log(10) + np.bincount(rows, weights=inner, minlength=block.size)
+                own += np.bincount(rows, weights=inner, minlength=block.size)
                 rare = uses < 0
                 n_rare = np.bincount(rows[rare], minlength=block.size)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)).astype(np.int32)), pa.array(found[rare]))

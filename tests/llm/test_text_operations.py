@@ -343,3 +343,12 @@ def test_classes_of_words_are_scored_together(monkeypatch):
     counts = np.array([700, 1, 3, 256, 0, 40])
     held = [(g, p) for groups, at, real in gru._batches(counts) for g, row, own in zip(groups, at, real) for p in row[own]]
     assert sorted(held, key=lambda x: x[1]) == list(zip(np.repeat(np.arange(6), counts), range(1000)))
+
+
+def test_each_word_takes_one_pass_over_the_gates(monkeypatch):
+    """Documents side by side move on together, and both gates of a word are opened at once; the ids are made up."""
+    calls, plain = [], gru._sigmoid
+    monkeypatch.setattr(gru, "_sigmoid", lambda x: calls.append(1) or plain(x))
+    model = RecurrentModel(3, 4, 2, np.arange(14.0), hidden=5)
+    assert np.isfinite(model.run(np.arange(60) % 14, np.full(3, 20), train=True)).all()
+    assert len(calls) == 20
